@@ -108,3 +108,89 @@ def latest_signals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crossover_screen(spark: SparkSession, base_dir: str, k: int = C.SCREEN_BARS) -> DataFrame:
     return indicators.crossover_screen(_indicators(spark, base_dir), k)
+
+
+# Features -----------------------------------------------------------------
+
+from barflow.operators import features, merging, requests  # noqa: E402
+
+
+def _scaled(spark, base_dir):
+    return features.with_scaled(_series(spark, base_dir))
+
+
+def close_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.close_range(_series(spark, base_dir))
+
+
+def latest_bar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.latest_bar(_series(spark, base_dir))
+
+
+def tail_dates(spark: SparkSession, base_dir: str, k: int = C.SCREEN_BARS) -> DataFrame:
+    return features.tail_dates(_series(spark, base_dir), k)
+
+
+def scale_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.scale_close(_series(spark, base_dir))
+
+
+def lookback_samples(spark: SparkSession, base_dir: str, look_back: int = C.LOOK_BACK) -> DataFrame:
+    return features.lookback_samples(_scaled(spark, base_dir), look_back)
+
+
+def chronological_split(spark: SparkSession, base_dir: str, look_back: int = C.LOOK_BACK) -> DataFrame:
+    return features.chronological_split(features.lookback_samples(_scaled(spark, base_dir), look_back))
+
+
+def seed_window(spark: SparkSession, base_dir: str, look_back: int = C.LOOK_BACK,
+                mode: str = "default") -> DataFrame:
+    return features.seed_window(_scaled(spark, base_dir), look_back, mode)
+
+
+def forecast_calendar(spark: SparkSession, base_dir: str, horizon: int = C.YEAR_STEPS) -> DataFrame:
+    return features.forecast_calendar(features.latest_bar(_series(spark, base_dir)), horizon)
+
+
+# Two sources ----------------------------------------------------------------
+
+def _weekly(spark, base_dir):
+    return read_table(spark, base_dir, "weekly_bars")
+
+
+def union_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merging.union_sources(_bars(spark, base_dir), _weekly(spark, base_dir))
+
+
+def first_bar_per_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merging.first_bar_per_date(union_sources(spark, base_dir))
+
+
+def merge_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merging.merge_sources(_bars(spark, base_dir), _weekly(spark, base_dir))
+
+
+# Requests -------------------------------------------------------------------
+
+def _requests(spark, base_dir):
+    return read_table(spark, base_dir, "quote_requests")
+
+
+def _valid(spark, base_dir):
+    return requests.validate_requests(_requests(spark, base_dir)).where("valid")
+
+
+def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.validate_requests(_requests(spark, base_dir))
+
+
+def feed_symbols(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.feed_symbols(_requests(spark, base_dir))
+
+
+def series_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return requests.series_status(_valid(spark, base_dir), _bars(spark, base_dir), _series(spark, base_dir))
+
+
+def run_labels(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS) -> DataFrame:
+    return requests.run_labels(_valid(spark, base_dir), run_ts)
