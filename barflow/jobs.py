@@ -194,3 +194,103 @@ def series_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_labels(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS) -> DataFrame:
     return requests.run_labels(_valid(spark, base_dir), run_ts)
+
+
+# Forecasts with stored forests ------------------------------------------------
+
+from barflow.operators import forecasting, forests, reports  # noqa: E402
+from barflow.plans import analysis  # noqa: E402
+from barflow.session import work_path  # noqa: E402
+
+
+def _nodes(spark, base_dir):
+    return read_table(spark, base_dir, "forest_nodes")
+
+
+def score_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecasting.score_samples(_nodes(spark, base_dir), _series(spark, base_dir))
+
+
+def holdout_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecasting.holdout_error(_nodes(spark, base_dir), _series(spark, base_dir))
+
+
+def _paths(spark, base_dir, steps):
+    return forecasting.forecast_paths(_nodes(spark, base_dir), _series(spark, base_dir), steps)
+
+
+def forecast_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _paths(spark, base_dir, C.YEAR_STEPS)
+
+
+def forecast_next(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _paths(spark, base_dir, 1)
+
+
+def forecast_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _paths(spark, base_dir, 7)
+
+
+def forecast_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _paths(spark, base_dir, 30)
+
+
+def _horizons(spark, base_dir):
+    series = _series(spark, base_dir)
+    paths = forecasting.forecast_paths(_nodes(spark, base_dir), series, C.YEAR_STEPS)
+    return forecasting.horizon_prices(paths, features.latest_bar(series))
+
+
+def horizon_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _horizons(spark, base_dir)
+
+
+def forecast_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    series = _series(spark, base_dir)
+    paths = forecasting.forecast_paths(_nodes(spark, base_dir), series, C.YEAR_STEPS)
+    return forecasting.forecast_series(paths, features.latest_bar(series))
+
+
+def forecast_report(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS) -> DataFrame:
+    return reports.forecast_report(_horizons(spark, base_dir), run_ts)
+
+
+def forecast_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.forecast_summary(_horizons(spark, base_dir))
+
+
+def report_given_forests(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS,
+                         out_dir: str | None = None) -> DataFrame:
+    """Reports of every stored forest, written as JSON below ``out_dir``."""
+    out = out_dir or work_path(spark, "runs")
+    return analysis.report_given_forests(spark, _nodes(spark, base_dir), _bars(spark, base_dir), run_ts, out)
+
+
+def write_series(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS,
+                 out_dir: str | None = None) -> DataFrame:
+    """Chart series of every symbol and stored forest, written below ``out_dir``."""
+    out = out_dir or work_path(spark, "runs", "series")
+    return analysis.write_run_series(spark, _nodes(spark, base_dir), _bars(spark, base_dir), run_ts, out)
+
+
+# Fitting and whole runs ---------------------------------------------------------
+
+def fit_symbol_forests(spark: SparkSession, base_dir: str, look_back: int = C.LOOK_BACK,
+                       trees: int = C.TREES, seed: int = C.SEED) -> DataFrame:
+    return forests.fit_symbol_forests(_series(spark, base_dir), look_back, trees, seed)
+
+
+def fit_pooled_forest(spark: SparkSession, base_dir: str, look_back: int = C.LOOK_BACK,
+                      trees: int = C.TREES, seed: int = C.SEED) -> DataFrame:
+    return forests.fit_pooled_forest(_series(spark, base_dir), look_back, trees, seed)
+
+
+def analyze_symbols(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS,
+                    out_dir: str | None = None) -> DataFrame:
+    """The desktop analysis for every request; reports and series are written below ``out_dir``."""
+    out = out_dir or work_path(spark, "runs")
+    return analysis.analyze_symbols(spark, _requests(spark, base_dir), _bars(spark, base_dir), run_ts, out)
+
+
+def console_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.console_forecast(spark, _requests(spark, base_dir), _bars(spark, base_dir))
