@@ -43,6 +43,17 @@ def decimal_digit_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+def computed_once(df, name: str, expr: Column):
+    """Append ``expr`` as column ``name``, evaluated once per row.
+
+    The value comes out of a one-element generator, so the optimizer cannot
+    substitute the expression into later filters or lambdas; without this, a
+    filter on a column derived from a parsed document is pushed down and
+    re-parses the document for every reference.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def present(c: Column) -> Column:
     """True when a value is there: not NULL and, for numbers, not NaN."""
     return c.isNotNull() & ~F.isnan(c)
@@ -83,14 +94,14 @@ def compact_date(token: Column) -> Column:
     full = (F.when(F.length(token) == 8, token)
             .when(F.length(token) == 6,
                   F.concat(F.when(yy.try_cast("int") < 50, F.lit("20")).otherwise(F.lit("19")), token)))
-    parsed = F.try_to_date(full, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(full, "yyyyMMdd")
     return F.when(full.rlike("^[0-9]{8}$") & (F.substring(full, 1, 4) != "0000"), parsed)
 
 
 def iso_date(c: Column) -> Column:
     """Date of a year-month-day text with '-' separators, NULL when it is no such date."""
     ok = c.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$") & (F.substring(c, 1, 4) != "0000")
-    return F.when(ok, F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(ok, F.try_to_date(c, "yyyy-M-d"))
 
 
 def stamp(ts: Column) -> Column:

@@ -294,3 +294,73 @@ def analyze_symbols(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS,
 
 def console_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.console_forecast(spark, _requests(spark, base_dir), _bars(spark, base_dir))
+
+
+# Feed documents ---------------------------------------------------------------
+
+from barflow.operators import payloads  # noqa: E402
+from barflow.plans import ingest  # noqa: E402
+
+
+def _daily_docs(spark, base_dir):
+    return read_table(spark, base_dir, "daily_payloads")
+
+
+def _weekly_docs(spark, base_dir):
+    return read_table(spark, base_dir, "weekly_payloads")
+
+
+def json_payload_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.json_payload_rejects(_daily_docs(spark, base_dir))
+
+
+def parse_json_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.parse_json_bars(_daily_docs(spark, base_dir))
+
+
+def text_payload_rejects(spark: SparkSession, base_dir: str, reject_404: bool = False) -> DataFrame:
+    docs = _weekly_docs(spark, base_dir)
+    return payloads.text_payload_rejects(docs, payloads.text_lines(docs, reject_404), reject_404)
+
+
+def text_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.text_line_rejects(payloads.text_lines(_weekly_docs(spark, base_dir)))
+
+
+def parse_text_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payloads.text_bars(payloads.text_lines(_weekly_docs(spark, base_dir)))
+
+
+def parse_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    docs = _weekly_docs(spark, base_dir)
+    return payloads.parse_counts(docs, payloads.text_lines(docs))
+
+
+def feed_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    docs = _weekly_docs(spark, base_dir)
+    lines = payloads.text_lines(docs)
+    return payloads.feed_reject_summary(payloads.with_json_checks(_daily_docs(spark, base_dir)),
+                                        payloads.with_text_status(docs, lines), lines)
+
+
+def ingest_daily_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch ingestion of daily documents; bars and quarantine are written below ``out_dir``."""
+    out = out_dir or work_path(spark, "ingest", "daily")
+    return ingest.ingest_daily_payloads(spark, _daily_docs(spark, base_dir), out)
+
+
+def ingest_weekly_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Batch ingestion of weekly documents; bars and quarantines are written below ``out_dir``."""
+    out = out_dir or work_path(spark, "ingest", "weekly")
+    return ingest.ingest_weekly_payloads(spark, _weekly_docs(spark, base_dir), out)
+
+
+def ingest_two_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ingest.ingest_two_sources(_daily_docs(spark, base_dir), _weekly_docs(spark, base_dir))
+
+
+def upsert_daily_bars(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge landed bars and parsed daily documents into the bar store below ``store_dir``."""
+    store = store_dir or work_path(spark, "store", "daily_bars")
+    return ingest.upsert_bars(spark, ingest.store_candidates(_bars(spark, base_dir), _daily_docs(spark, base_dir)),
+                              store)
