@@ -40,50 +40,69 @@ class Forest:
         return float(np.min(leaves)), float(np.max(leaves))
 
 
+BROKEN = -2  # an inner node that cannot be followed: no threshold or a missing child
+
+
 def forest_from_nodes(nodes: pd.DataFrame) -> Forest:
     """Build a :class:`Forest` from rows with tree, node, feature, threshold,
-    left_node, right_node and value (leaves have NULL feature)."""
+    left_node, right_node and value (leaves have NULL feature).
+
+    Stored rows may be incomplete. An inner node without a threshold, or whose
+    child is NULL or absent, is marked broken; a walk that reaches it, or a
+    leaf without a value, gives NULL for that tree.
+    """
     nodes = nodes.drop_duplicates(subset=["tree", "node"]).sort_values(["tree", "node"])
-    trees = nodes["tree"].to_numpy()
-    local = nodes["node"].to_numpy().astype(np.int64)
-    uniq, first = np.unique(trees, return_index=True)
-    sizes = np.array([local[trees == t].max() + 1 for t in uniq], dtype=np.int64)
-    base = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    offset = dict(zip(uniq.tolist(), base.tolist()))
-    total = int(sizes.sum())
-    glob = np.array([offset[t] for t in trees.tolist()], dtype=np.int64) + local
-    feature = np.full(total, -1, dtype=np.int64)
-    threshold = np.zeros(total)
-    left = np.zeros(total, dtype=np.int64)
-    right = np.zeros(total, dtype=np.int64)
-    value = np.zeros(total)
+    tree = nodes["tree"].to_numpy(dtype=np.int64)
+    node = nodes["node"].to_numpy(dtype=np.int64)
+    total = len(nodes)
+    # Global index of each (tree, node) row, and a lookup for children.
+    key = {(t, n): i for i, (t, n) in enumerate(zip(tree.tolist(), node.tolist()))}
     feat = nodes["feature"].to_numpy(dtype="float64", na_value=np.nan)
-    inner = ~np.isnan(feat)
-    feature[glob[inner]] = feat[inner].astype(np.int64)
-    threshold[glob[inner]] = nodes["threshold"].to_numpy(dtype="float64", na_value=np.nan)[inner]
-    tree_base = np.array([offset[t] for t in trees.tolist()], dtype=np.int64)
-    left[glob[inner]] = tree_base[inner] + nodes["left_node"].to_numpy(dtype="float64", na_value=0)[inner].astype(np.int64)
-    right[glob[inner]] = tree_base[inner] + nodes["right_node"].to_numpy(dtype="float64", na_value=0)[inner].astype(np.int64)
-    value[glob[~inner]] = nodes["value"].to_numpy(dtype="float64", na_value=np.nan)[~inner]
-    return Forest(feature, threshold, left, right, value, base.astype(np.int64))
+    thr = nodes["threshold"].to_numpy(dtype="float64", na_value=np.nan)
+    lft = nodes["left_node"].to_numpy(dtype="float64", na_value=np.nan)
+    rgt = nodes["right_node"].to_numpy(dtype="float64", na_value=np.nan)
+    value = nodes["value"].to_numpy(dtype="float64", na_value=np.nan)
+    feature = np.full(total, -1, dtype=np.int64)
+    left = np.arange(total, dtype=np.int64)
+    right = np.arange(total, dtype=np.int64)
+    for i in np.flatnonzero(~np.isnan(feat)):
+        li = key.get((int(tree[i]), int(lft[i]))) if not np.isnan(lft[i]) else None
+        ri = key.get((int(tree[i]), int(rgt[i]))) if not np.isnan(rgt[i]) else None
+        if li is None or ri is None or np.isnan(thr[i]) or feat[i] < 0:
+            feature[i] = BROKEN
+        else:
+            feature[i], left[i], right[i] = int(feat[i]), li, ri
+    roots = np.array([key[(t, 0)] if (t, 0) in key else -1 for t in np.unique(tree).tolist()], dtype=np.int64)
+    value = np.where(feature == BROKEN, np.nan, value)
+    return Forest(feature, np.nan_to_num(thr), left, right, value, roots)
 
 
 def predict(forest: Forest, x: np.ndarray) -> np.ndarray:
-    """Mean prediction of all trees for each row of ``x`` (shape m by L)."""
+    """Mean prediction of all trees for each row of ``x`` (shape m by L); NaN
+    when some tree's walk cannot reach a leaf with a value."""
     x = np.atleast_2d(np.asarray(x, dtype="float64"))
     m = x.shape[0]
+    if (forest.roots < 0).any() or len(forest.roots) == 0:
+        return np.full(m, np.nan)
     idx = np.broadcast_to(forest.roots, (m, forest.n_trees)).copy()
     rows = np.arange(m)[:, None]
-    while True:
+    for _ in range(len(forest.feature) + 1):
         f = forest.feature[idx]
         inner = f >= 0
         if not inner.any():
             break
-        xv = x[rows, np.where(inner, f, 0)]
-        go_left = xv <= forest.threshold[idx]
+        if x.shape[1]:
+            xv = x[rows, np.where(inner, np.minimum(f, x.shape[1] - 1), 0)]
+            go_left = xv <= forest.threshold[idx]
+        else:
+            go_left = np.ones_like(inner)
         nxt = np.where(go_left, forest.left[idx], forest.right[idx])
         idx = np.where(inner, nxt, idx)
-    return forest.value[idx].mean(axis=1)
+    else:
+        return np.full(m, np.nan)
+    out = forest.value[idx]
+    out = np.where(forest.feature[idx] >= 0, np.nan, out)
+    return out.mean(axis=1)
 
 
 def rollout(forest: Forest, seed: np.ndarray, steps: int) -> np.ndarray:

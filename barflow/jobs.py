@@ -10,7 +10,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import config as C
-from barflow.operators import cleaning, indicators
+from barflow.operators import (cleaning, features, forecasting, forests, indicators, merging, payloads,
+                               reports, requests)
+from barflow.plans import analysis, ingest
+from barflow.session import work_path
 from barflow.sources import read_table
 
 
@@ -112,8 +115,6 @@ def crossover_screen(spark: SparkSession, base_dir: str, k: int = C.SCREEN_BARS)
 
 # Features -----------------------------------------------------------------
 
-from barflow.operators import features, merging, requests  # noqa: E402
-
 
 def _scaled(spark, base_dir):
     return features.with_scaled(_series(spark, base_dir))
@@ -198,10 +199,6 @@ def run_labels(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS) -> D
 
 # Forecasts with stored forests ------------------------------------------------
 
-from barflow.operators import forecasting, forests, reports  # noqa: E402
-from barflow.plans import analysis  # noqa: E402
-from barflow.session import work_path  # noqa: E402
-
 
 def _nodes(spark, base_dir):
     return read_table(spark, base_dir, "forest_nodes")
@@ -298,9 +295,6 @@ def console_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Feed documents ---------------------------------------------------------------
 
-from barflow.operators import payloads  # noqa: E402
-from barflow.plans import ingest  # noqa: E402
-
 
 def _daily_docs(spark, base_dir):
     return read_table(spark, base_dir, "daily_payloads")

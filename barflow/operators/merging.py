@@ -52,7 +52,9 @@ def number_by_date(df: DataFrame, *tie_order) -> DataFrame:
             .withColumn("seq", (F.col("_off") + F.col("_r")).cast("int")).drop("_off", "_r"))
 
 
-MERGE_TIES = (F.col("src_rank"), F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("src_pos"))
+def merge_ties():
+    """Order of rows within a (symbol, date): source, newest fetch, larger id, feed order."""
+    return (F.col("src_rank"), F.col("fetched_at").desc(), F.col("fetch_id").desc(), F.col("src_pos"))
 
 
 def merge_sources(daily: DataFrame, weekly: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def merge_sources(daily: DataFrame, weekly: DataFrame) -> DataFrame:
     both = first_bar_per_date(tagged.where(~F.col("_single")).drop("_single"))
     single = tagged.where(F.col("_single")).drop("_single")
     merged = both.unionByName(single)
-    return number_by_date(merged, *MERGE_TIES).select("symbol", "seq", *UNION_COLUMNS[1:])
+    return number_by_date(merged, *merge_ties()).select("symbol", "seq", *UNION_COLUMNS[1:])
 
 
 _UNION_SQL = """
