@@ -6,6 +6,7 @@ take, using the defaults of :mod:`barflow.config` unless stated otherwise.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,8 @@ from barflow.operators import (cleaning, features, forecasting, forests, indicat
                                reports, requests)
 from barflow.plans import analysis, ingest
 from barflow.session import work_path
-from barflow.sources import read_table
+from barflow.sources import read_stream, read_table
+from barflow.streaming import jobs as streams
 
 
 def _bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -358,3 +360,31 @@ def upsert_daily_bars(spark: SparkSession, base_dir: str, store_dir: str | None
     store = store_dir or work_path(spark, "store", "daily_bars")
     return ingest.upsert_bars(spark, ingest.store_candidates(_bars(spark, base_dir), _daily_docs(spark, base_dir)),
                               store)
+
+
+# Streams -----------------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """Sink and checkpoint folder of a stream over the tables below ``base_dir``."""
+    return work_path(spark, "streams", name, hashlib.sha1(base_dir.encode("utf-8")).hexdigest()[:16])
+
+
+def stream_ingest_daily_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                 max_files: int = 1) -> DataFrame:
+    """Streaming ingestion of daily documents; resumes from its checkpoint below ``out_dir``."""
+    out = out_dir or _stream_dir(spark, "daily_payloads", base_dir)
+    return streams.ingest_daily_stream(spark, read_stream(spark, base_dir, "daily_payloads", max_files), out)
+
+
+def stream_ingest_weekly_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                  max_files: int = 1) -> DataFrame:
+    """Streaming ingestion of weekly documents; resumes from its checkpoint below ``out_dir``."""
+    out = out_dir or _stream_dir(spark, "weekly_payloads", base_dir)
+    return streams.ingest_weekly_stream(spark, read_stream(spark, base_dir, "weekly_payloads", max_files), out)
+
+
+def stream_technical_indicators(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                                max_files: int = 1) -> DataFrame:
+    """Indicators kept current over a stream of landed daily bars."""
+    out = out_dir or _stream_dir(spark, "technical_indicators", base_dir)
+    return streams.indicators_stream(spark, read_stream(spark, base_dir, "daily_bars", max_files), out)

@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read one landed table as a file stream with its declared schema."""
-    return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
-            .parquet(table_path(base_dir, name)))
+    """Read one landed table as a file stream with its declared schema.
+
+    The path is given as a glob matching ``<name>.parquet``, so the table may
+    be one file or a folder that keeps receiving files; each trigger takes at
+    most ``max_files`` new files.
+    """
+    pattern = table_path(base_dir, name)[:-1] + "[t]"
+    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files).parquet(pattern)
