@@ -162,7 +162,13 @@ def fit_tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, bootstrap:
     xs, ys, ws = x[keep], y[keep], counts[keep].astype("float64")
     k = len(ys)
     wys = ws * ys
-    feature, threshold, left, right, value = [-1], [0.0], [-1], [-1], [0.0]
+    cap = 2 * k + 1
+    feature = np.full(cap, -1, dtype=np.int64)
+    threshold = np.zeros(cap)
+    left = np.full(cap, -1, dtype=np.int64)
+    right = np.full(cap, -1, dtype=np.int64)
+    value = np.zeros(cap)
+    n_nodes = 1
     node_of = np.zeros(k, dtype=np.int64)
     order = np.argsort(xs, axis=0, kind="stable")
 
@@ -178,9 +184,7 @@ def fit_tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, bootstrap:
         w_tot = np.add.reduceat(ws[col], starts)
         s_tot = np.add.reduceat(wys[col], starts)
         splittable = (sizes >= 2) & (np.maximum.reduceat(y0, starts) > np.minimum.reduceat(y0, starts))
-
-        best_val = np.full(n_seg, -np.inf)
-        best_f = np.zeros(n_seg, dtype=np.int64)
+        do_split = np.zeros(n_seg, dtype=bool)
         if splittable.any():
             xv = np.take_along_axis(xs, order, axis=0)
             cw = np.cumsum(ws[order], axis=0)
@@ -196,35 +200,33 @@ def fit_tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, bootstrap:
             valid = ((seg_id[1:] == sid) & splittable[sid])[:, None] & (xv[1:] > xv[:-1])
             with np.errstate(divide="ignore", invalid="ignore"):
                 score = np.where(valid, sl * sl / wl + sr * sr / wr, -np.inf)
-            seg_best = np.maximum.reduceat(score, np.minimum(starts, len(col) - 2), axis=0)
-            best_val = seg_best.max(axis=1)
-            # Scores equal up to rounding count as ties: the lowest feature wins.
-            best_val = best_val - np.abs(best_val) * TIE_TOLERANCE
-            best_f = np.argmax(seg_best >= best_val[:, None], axis=1)
-        do_split = splittable & np.isfinite(best_val)
-
-        seg_feat = np.full(n_seg, -1, dtype=np.int64)
-        seg_thr = np.zeros(n_seg)
-        seg_left = np.zeros(n_seg, dtype=np.int64)
-        for j in np.flatnonzero(do_split):
-            f = int(best_f[j])
-            lo = starts[j]
-            p = lo + int(np.flatnonzero(score[lo:lo + sizes[j] - 1, f] >= best_val[j])[0])
+            n_pos = len(col) - 1
+            bounds = np.minimum(starts, n_pos - 1)
+            seg_best = np.maximum.reduceat(score, bounds, axis=0)
+            best = seg_best.max(axis=1)
+            # Scores equal up to rounding count as ties: the lowest feature wins,
+            # then the first (lowest) threshold of that feature.
+            floor = best - np.abs(best) * TIE_TOLERANCE
+            best_f = np.argmax(seg_best >= floor[:, None], axis=1)
+            do_split = splittable & np.isfinite(best)
+            pos_f = best_f[sid]
+            hit = do_split[sid] & (score[np.arange(n_pos), pos_f] >= floor[sid])
+            first_pos = np.minimum.reduceat(np.where(hit, np.arange(n_pos), n_pos), bounds)
+            split = np.flatnonzero(do_split)
+            p, f = first_pos[split], best_f[split]
             a, b = xv[p, f], xv[p + 1, f]
             thr = a / 2.0 + b / 2.0
-            if thr == b or not np.isfinite(thr):
-                thr = a
-            node = int(seg_node[lo])
-            feature[node], threshold[node] = f, float(thr)
-            left[node], right[node] = len(feature), len(feature) + 1
-            seg_feat[j], seg_thr[j], seg_left[j] = f, thr, len(feature)
-            feature += [-1, -1]
-            threshold += [0.0, 0.0]
-            left += [-1, -1]
-            right += [-1, -1]
-            value += [0.0, 0.0]
-        for j in np.flatnonzero(~do_split):
-            value[int(seg_node[starts[j]])] = float(s_tot[j] / w_tot[j])
+            thr = np.where((thr == b) | ~np.isfinite(thr), a, thr)
+            nodes = seg_node[starts[split]]
+            kids = n_nodes + 2 * np.arange(len(split))
+            n_nodes += 2 * len(split)
+            feature[nodes], threshold[nodes], left[nodes], right[nodes] = f, thr, kids, kids + 1
+            seg_feat = np.zeros(n_seg, dtype=np.int64)
+            seg_thr = np.zeros(n_seg)
+            seg_left = np.zeros(n_seg, dtype=np.int64)
+            seg_feat[split], seg_thr[split], seg_left[split] = f, thr, kids
+        leaves = np.flatnonzero(~do_split)
+        value[seg_node[starts[leaves]]] = s_tot[leaves] / w_tot[leaves]
         if not do_split.any():
             break
         moving = do_split[seg_id]
@@ -236,8 +238,7 @@ def fit_tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, bootstrap:
         still[go] = True
         mask = still[order]
         order = order.T[mask.T].reshape(n_feat, -1).T
-    return (np.asarray(feature), np.asarray(threshold), np.asarray(left), np.asarray(right),
-            np.asarray(value))
+    return feature[:n_nodes], threshold[:n_nodes], left[:n_nodes], right[:n_nodes], value[:n_nodes]
 
 
 def _nullable_int(values: np.ndarray, present: np.ndarray) -> pd.Series:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from barflow import config as C
 from barflow.functions.trees import forest_from_nodes, predict, rollout, windows
 from barflow.operators.features import with_scaled
+from barflow.session import ship_package
 
 NODE_FIELDS = ("model_id", "tree", "node", "feature", "threshold", "left_node", "right_node", "value")
 
@@ -42,6 +43,7 @@ def models_of(nodes: DataFrame) -> DataFrame:
 
 def _cogroup(rows: DataFrame, nodes: DataFrame, kernel, schema) -> DataFrame:
     """Cogroup per-model rows with the model's nodes by ``model_id``."""
+    ship_package(rows.sparkSession)
     left = rows.groupBy("model_id")
     # A fresh attribute for the key, since both sides may come from one table.
     right = nodes.select((F.col("model_id") + F.lit(0)).alias("model_id"), *NODE_FIELDS[1:]).groupBy("model_id")

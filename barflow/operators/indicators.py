@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from barflow import config as C
 from barflow.functions.ema import ema_kernel
 from barflow.operators.cleaning import restrict_symbols
+from barflow.session import ship_package
 
 
 
@@ -74,6 +75,7 @@ def with_emas(series: DataFrame, keep=("ema12", "ema26", "macd", "signal"),
     ``keep`` names the columns to add among ``ema<fast>``, ``ema<slow>``,
     ``macd`` and ``signal``.
     """
+    ship_package(series.sparkSession)
     fields = list(series.schema.fields) + [T.StructField(n, T.DoubleType(), True) for n in keep]
     return series.groupBy("symbol").applyInPandas(
         ema_kernel(fast, slow, signal, tuple(keep)), T.StructType(fields))
@@ -158,12 +160,17 @@ def indicators_in_range(ind: DataFrame, start: dt.date, end: dt.date, symbols=No
 
 
 def latest_signals(ind: DataFrame) -> DataFrame:
-    """Last row of every symbol with its zone and the most recent crossover."""
-    marked = with_crossovers(ind).withColumn("n", F.max("seq").over(by_symbol()))
-    last_cross = (marked.where(F.col("kind").isNotNull()).groupBy("symbol")
-                  .agg(F.max_by(F.struct("kind", "date"), "seq").alias("c")))
-    latest = marked.where(F.col("seq") == F.col("n"))
-    return (latest.join(last_cross, "symbol", "left")
+    """Last row of every symbol with its zone and the most recent crossover.
+
+    One window pass over the indicator rows: the last crossover is the last
+    non-NULL crossover of the whole partition, so no self-join re-runs the
+    indicator pipeline.
+    """
+    whole = by_symbol().orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    crossed = F.when(F.col("kind").isNotNull(), F.struct("kind", "date"))
+    marked = (with_crossovers(ind).withColumn("n", F.max("seq").over(by_symbol()))
+              .withColumn("c", F.last(crossed, ignorenulls=True).over(whole)))
+    return (marked.where(F.col("seq") == F.col("n"))
             .select("symbol", "seq", "date", "close", "ma5", "ma20", "macd", "signal", "rsi",
                     zone_column(F.col("rsi")).alias("zone"),
                     F.col("c.kind").alias("last_cross_kind"), F.col("c.date").alias("last_cross_date")))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,3 +51,22 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the shared folder."""
     return work_path(spark, *parts, uuid.uuid4().hex)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local session.
+
+    Grouped Arrow kernels run in worker processes, which import the package by
+    name. On a cluster the package is deployed with the job (``--py-files`` or
+    an installed wheel); in local mode the workers may start in another folder,
+    so a zip of the package is added once per session with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+        return
+    _SHIPPED.add(sc.applicationId)
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="barflow-pyfiles-")
+    archive = shutil.make_archive(os.path.join(folder, "barflow"), "zip", root_dir=os.path.dirname(package),
+                                  base_dir=os.path.basename(package))
+    sc.addPyFile(archive)
