@@ -54,6 +54,20 @@ def computed_once(df, name: str, expr: Column):
     return df.select("*", F.explode(F.array(expr)).alias(name))
 
 
+def spread(df, key: str):
+    """Spread rows over at least the session's default parallelism.
+
+    Feed documents are large rows whose parsing is CPU-heavy; when a landed
+    table arrives in few input partitions (for example one file with one row
+    group), the documents, one row each, are hash-partitioned by ``key``
+    before they are exploded into lines, so parsing runs on every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
+
+
 def present(c: Column) -> Column:
     """True when a value is there: not NULL and, for numbers, not NaN."""
     return c.isNotNull() & ~F.isnan(c)
