@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import config as C
@@ -334,7 +335,7 @@ def parse_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _weekly_docs(spark, base_dir)
-    lines = payloads.text_lines(docs)
+    lines = payloads.text_lines(docs).persist(StorageLevel.MEMORY_AND_DISK)
     return payloads.feed_reject_summary(payloads.with_json_checks(_daily_docs(spark, base_dir)),
                                         payloads.with_text_status(docs, lines), lines)
 
