@@ -1,4 +1,4 @@
-"""Default parameters of the analysis, as the original desktop tool fixes them."""
+"""Default parameters of the analysis: indicator periods, look-back, split, forest and horizons."""
 
 import datetime as _dt
 
@@ -15,7 +15,7 @@ RSI_PERIOD = 14
 RSI_OVERBOUGHT = 70.0
 RSI_OVERSOLD = 30.0
 
-# Look-back of the sample builder's method default; the desktop form's preset
+# Look-back of the sample builder's default; the request form's preset
 # is 365, and its accepted range is 30 to 1825.
 LOOK_BACK = 60
 FORM_LOOK_BACK = 365

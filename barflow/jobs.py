@@ -287,7 +287,7 @@ def fit_pooled_forest(spark: SparkSession, base_dir: str, look_back: int = C.LOO
 
 def analyze_symbols(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS,
                     out_dir: str | None = None) -> DataFrame:
-    """The desktop analysis for every request; reports and series are written below ``out_dir``."""
+    """The form-driven analysis of every request; reports and series are written below ``out_dir``."""
     out = out_dir or work_path(spark, "runs")
     return analysis.analyze_symbols(spark, _requests(spark, base_dir), _bars(spark, base_dir), run_ts, out)
 

@@ -86,10 +86,10 @@ def history_range(bars: DataFrame, start: dt.date, as_of: dt.date, symbols=None)
 _PRESENT_SQL = " AND ".join(
     [f"{c} IS NOT NULL AND NOT isnan({c})" for c in NUMBER_COLUMNS] + ["turnover IS NOT NULL"])
 
-# Reference SQL (DuckDB, tables as views): complete landed rows.
+# Check SQL (DuckDB, tables as views): complete landed rows.
 DROP_INCOMPLETE_SQL = f"SELECT * FROM daily_bars WHERE {_PRESENT_SQL}"
 
-# Reference SQL (DuckDB): distinct bars with their copies.
+# Check SQL (DuckDB): distinct bars with their copies.
 DISTINCT_BARS_SQL = """
 SELECT symbol, date, open, close, low, high, volume, amount, turnover,
        count(*) AS copies, min(fetched_at) AS first_fetched_at
@@ -98,7 +98,7 @@ GROUP BY ALL
 """
 
 def clean_bars_sql(where: str = "TRUE") -> str:
-    """Reference SQL of cleaning applied to the landed rows that satisfy ``where``."""
+    """Check SQL of cleaning applied to the landed rows that satisfy ``where``."""
     return f"""
 SELECT symbol,
        CAST(row_number() OVER (PARTITION BY symbol
@@ -109,5 +109,5 @@ FROM (SELECT DISTINCT symbol, date, open, close, low, high, volume, amount, turn
 """
 
 
-# Reference SQL (DuckDB): cleaned, numbered series.
+# Check SQL (DuckDB): cleaned, numbered series.
 CLEAN_BARS_SQL = clean_bars_sql()

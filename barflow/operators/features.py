@@ -117,7 +117,7 @@ def forecast_calendar(latest: DataFrame, horizon: int = C.YEAR_STEPS) -> DataFra
                         F.date_add("date", F.col("step").cast("int")).alias("date"))
 
 
-# Reference SQL (DuckDB) of the feature queries, over the cleaned series.
+# Check SQL (DuckDB) of the feature queries, over the cleaned series.
 def _clean(body: str) -> str:
     from barflow.operators.cleaning import CLEAN_BARS_SQL
     return (f"WITH s AS ({CLEAN_BARS_SQL}),\n"

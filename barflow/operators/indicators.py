@@ -193,7 +193,7 @@ def rsi_zone_days(zones: DataFrame) -> DataFrame:
 
 
 def indicators_sql(series_sql: str) -> str:
-    """Reference SQL (DuckDB) of the technical indicators over the series that
+    """Check SQL (DuckDB) of the technical indicators over the series that
     ``series_sql`` selects. The recursive averages are a recursive CTE that
     walks each series one row per level."""
     a12, a26, a9 = "2e0/13", "2e0/27", "2e0/10"
@@ -244,7 +244,7 @@ _ZONE_SQL = ("CASE WHEN rsi > 70 THEN 'overbought' WHEN rsi < 30 THEN 'oversold'
 _KIND_SQL = """CASE WHEN macd - signal > 0 AND lag(macd - signal) OVER (PARTITION BY symbol ORDER BY seq) <= 0 THEN 'bullish'
      WHEN macd - signal < 0 AND lag(macd - signal) OVER (PARTITION BY symbol ORDER BY seq) >= 0 THEN 'bearish' END"""
 
-# Reference SQL (DuckDB) of each indicator query.
+# Check SQL (DuckDB) of each indicator query.
 TECHNICAL_INDICATORS_SQL = _ind_sql(
     "SELECT symbol, seq, date, open, close, low, high, volume, amount, turnover, ma5, ma20, macd, signal, rsi FROM ind")
 MOVING_AVERAGES_SQL = _ind_sql("SELECT symbol, seq, date, close, ma5, ma20 FROM ind")

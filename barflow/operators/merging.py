@@ -76,7 +76,7 @@ UNION ALL
 SELECT symbol, date, open, close, low, high, volume, NULL, NULL, 2, fetch_id, fetched_at, src_pos
 FROM weekly_bars"""
 
-# Reference SQL (DuckDB) of the source queries.
+# Check SQL (DuckDB) of the source queries.
 UNION_SOURCES_SQL = f"SELECT * FROM ({_UNION_SQL})"
 FIRST_BAR_PER_DATE_SQL = f"""
 SELECT symbol, date, open, close, low, high, volume, amount, turnover, src_rank, fetch_id, fetched_at, src_pos

@@ -1,9 +1,9 @@
 """Whole analysis runs over many symbols.
 
-``analyze_symbols`` is the desktop analysis at scale: every request is
+``analyze_symbols`` is the form-driven analysis at scale: every request is
 validated and given a status; for each distinct (symbol, look-back) that can
 be analysed, one forest is fitted, rolled forward a year and reported. A bad
-symbol only gets a status row. ``console_forecast`` is the console analysis:
+symbol only gets a status row. ``console_forecast`` is the typed-code analysis:
 the code exactly as typed, a fixed look-back of 365 and four horizon lines.
 """
 
