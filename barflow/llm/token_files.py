@@ -116,21 +116,27 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     rank = np.zeros(max(ranked, default=0) + 1, np.uint32)
     rank[ranked] = np.arange(len(ranked))
 
-    def run(batches):
-        before, task = 0, TaskContext.get().partitionId()
+    def code(batches):
         for batch in batches:
             for part in slices([batch], "ids"):
                 coded = [np.frombuffer(x, "<u4") for x in part.column("ids").to_pylist()]
-                sizes = np.fromiter(map(len, coded), np.int64, len(coded))
                 control, data = zip(*(encode_ranks(rank[x]) for x in coded))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sizes), pa.array(control, pa.binary()), pa.array(data, pa.binary()),
-                     pa.array(np.full(len(sizes), task, np.int32)), pa.array(before + np.cumsum(sizes) - sizes)],
-                    ["doc_id", "n_tokens", "control", "data", "task", "before"])
-                before += int(sizes.sum())
+                    [part.column("doc_id"), pa.array(map(len, coded), pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
+                    ["doc_id", "n_tokens", "control", "data"])
 
-    (ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(run, "doc_id long, n_tokens long, control binary, data binary, task int, before long")
+    def place(batches):
+        before, task = 0, TaskContext.get().partitionId()
+        for batch in batches:
+            sizes = batch.column("n_tokens").to_numpy()
+            yield (batch.append_column("task", pa.array(np.full(len(sizes), task, np.int32)))
+                   .append_column("before", pa.array(before + np.cumsum(sizes) - sizes)))
+            before += int(sizes.sum())
+
+    schema = "doc_id long, n_tokens long, control binary, data binary"
+    # Coded before the shuffle: the code takes half the room of the ids.
+    (ids.mapInArrow(code, schema).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(place, schema + ", task int, before long")
      .write.option("compression", "zstd").parquet(f"{path}/documents"))
 
 
