@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+HASH_BYTES = 1 << 19
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -77,11 +78,19 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, from prefix sums over the whole buffer."""
-    power, inverse = _powers(max(22, int(len(data) + 1).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    """A 64-bit hash of each span's bytes, from prefix sums. Spans are in order of start and of end."""
+    out = np.empty(len(starts), np.uint64)
+    cuts = [*np.unique(np.searchsorted(starts, np.arange(0, len(data), HASH_BYTES))).tolist(), len(starts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a == b:
+            continue
+        low, high = int(starts[a]), int(ends[b - 1])
+        power, inverse = _powers(max(HASH_BYTES.bit_length(), (high - low + 1).bit_length()))
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data[low:high]] * power[:high - low], out=sums[1:])
+        start, end = starts[a:b] - low, ends[a:b] - low
+        out[a:b] = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+    return out
 
 
 def ragged(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
