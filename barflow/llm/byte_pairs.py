@@ -78,7 +78,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
             out.append(_pack(np.fromiter(map(len, coded), np.int64, len(coded)) // 4, b"".join(coded)))
         return out
 
-    def use(block, answers):
+    def use(_, block, answers):
         _, offsets, starts, _, keys, _, which = _distinct(block)
         parts = [_unpack(x) for x in answers]
         lengths = np.concatenate([x[0] for x in parts]) if parts else np.zeros(0, np.int64)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import byte_pairs, packing, sharding, simhash, token_files
+from barflow.llm import byte_pairs, packing, sharding, simhash, suffixes, token_files
 from barflow.session import fresh_path
 
 
@@ -54,3 +54,10 @@ def byte_pair_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     coded = byte_pairs.decode(byte_pairs.encode(table(spark, base_dir, "documents"), ranks), ranks)
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text over 100 bytes or more, and a digest of what is left."""
+    left = suffixes.remove_repeats(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

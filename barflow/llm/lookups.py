@@ -42,13 +42,13 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
 
 
 def consult(docs: DataFrame, ask: Ask, answer: Callable[..., Iterator[pa.RecordBatch]],
-            use: Callable[[pa.Table, list[bytes]], Iterator[pa.RecordBatch]], schema: str,
+            use: Callable[[int, pa.Table, list[bytes]], Iterator[pa.RecordBatch]], schema: str,
             shards: int, table: DataFrame | None = None) -> DataFrame:
     """Apply ``use`` to every block of ``docs`` and the answers to its questions.
 
     ``ask(block)`` gives the block's sorted distinct keys and a function that packs keys a to b as bytes.
     ``answer(packed questions, rows of the table)`` gives one packed answer per question; the table has a
-    column ``shard``. ``use(block, answers)`` gets the answers in key order.
+    column ``shard``. ``use(number, block, answers)`` gets the answers in key order.
     """
     ship_package(docs.sparkSession)
 
@@ -61,24 +61,10 @@ def consult(docs: DataFrame, ask: Ask, answer: Callable[..., Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
                 zip(*rows) if rows else ((), (), ()), (pa.int32(), pa.int64(), pa.binary()))], ["shard", "block", "packed"])
 
-    def packing(batches):
-        for block, batch in _numbered(batches):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(batch)
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
-                                             ["block", "packed"])
-
     def answering(questions: pa.Table, rows: pa.Table | None = None) -> pa.Table:
         packed = answer(questions["packed"].to_pylist(), *([] if rows is None else [rows]))
         return pa.table([questions["shard"], questions["block"], pa.array(packed, pa.binary())], ["shard", "block", "packed"])
 
-    def using(block: pa.Table, answers: pa.Table) -> pa.Table:
-        with pa.ipc.open_stream(block["packed"][0].as_buffer()) as stream:
-            own = stream.read_all()
-        ordered = answers.sort_by("shard")["packed"].to_pylist()
-        return pa.Table.from_batches(list(use(own, ordered)))
-
     questions = docs.mapInArrow(asking, "shard int, block long, packed binary")
     kind = "shard int, block long, packed binary"
     if table is None:
@@ -86,8 +72,33 @@ def consult(docs: DataFrame, ask: Ask, answer: Callable[..., Iterator[pa.RecordB
     else:
         answers = questions.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(
             lambda q, rows: answering(q, rows), kind)
+    return with_blocks(docs, answers, use, schema)
+
+
+def with_blocks(docs: DataFrame, sent: DataFrame, use: Callable[[int, pa.Table, list[bytes]], Iterator[pa.RecordBatch]],
+                schema: str) -> DataFrame:
+    """Apply ``use(number, block, packed)`` to every block of ``docs`` and what was sent to it, in shard order.
+
+    ``sent`` has the columns shard, block and packed.
+    """
+    ship_package(docs.sparkSession)
+
+    def packing(batches):
+        for block, batch in _numbered(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                             ["block", "packed"])
+
+    def using(block: pa.Table, packed: pa.Table) -> pa.Table:
+        with pa.ipc.open_stream(block["packed"][0].as_buffer()) as stream:
+            own = stream.read_all()
+        ordered = packed.sort_by("shard")["packed"].to_pylist() if packed.num_rows else []
+        return pa.Table.from_batches(list(use(block["block"][0].as_py(), own, ordered)))
+
     blocks = docs.mapInArrow(packing, "block long, packed binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(using, schema)
+    return blocks.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(using, schema)
 
 
 def shard_count(docs: DataFrame) -> int:
