@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import byte_pairs, packing, sharding, simhash, suffixes, token_files
+from barflow.llm import byte_pairs, packing, quality, sharding, simhash, suffixes, token_files, toxicity
 from barflow.session import fresh_path
 
 
@@ -23,6 +23,29 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def perplexity_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Countable quality rules and a band of usual perplexities for every document."""
+    return quality.perplexity_rules(table(spark, base_dir, "documents"))
+
+
+def trusted_text_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every document reads like the trusted ones of its language."""
+    return quality.trusted_text_classifier(table(spark, base_dir, "documents"), table(spark, base_dir, "labels"))
+
+
+def held_out():
+    """A fifth of all documents, by a checksum of their ids, from whose labels nothing is learned."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of the documents that are not held out."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, table(spark, base_dir, "labels").where(~held_out()))
+    return toxicity.toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score",
+                                                 (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document's token ids lie in training sequences of 2,048 ids, with a checksum of every piece."""
     pieces = packing.pack(table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))

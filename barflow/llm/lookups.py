@@ -62,6 +62,8 @@ def consult(docs: DataFrame, ask: Ask, answer: Callable[..., Iterator[pa.RecordB
                 zip(*rows) if rows else ((), (), ()), (pa.int32(), pa.int64(), pa.binary()))], ["shard", "block", "packed"])
 
     def answering(questions: pa.Table, rows: pa.Table | None = None) -> pa.Table:
+        if not questions.num_rows:
+            return questions
         packed = answer(questions["packed"].to_pylist(), *([] if rows is None else [rows]))
         return pa.table([questions["shard"], questions["block"], pa.array(packed, pa.binary())], ["shard", "block", "packed"])
 

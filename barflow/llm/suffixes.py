@@ -24,6 +24,7 @@ from barflow.session import fresh_path
 GRAM = 24  # bytes of an anchor
 SHALLOW = 32  # bytes that are sorted word by word
 FREQUENT = 10_000  # occurrences of an anchor above which its windows are dealt one by one
+WINDOWS = 300_000  # suffixes that a shard sorts at once, beyond those of one anchor
 _STEP = 1 << 18  # bytes whose windows are searched at once
 
 
@@ -32,8 +33,8 @@ def _column(table, name: str) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: first and last window start, and the anchor's hash. Windows lie within texts."""
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: first and last window start, the anchor's hash and its place. Windows lie within texts."""
     out = []
     width = length - GRAM + 1
     last = np.maximum(offsets[1:] - length, offsets[:-1] - 1)  # last window start of each text
@@ -53,9 +54,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
         starts, anchor = starts[inside], anchor[inside]
         if len(starts):
             cut = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(starts) != 1)))
-            out.append((starts[cut], starts[np.append(cut[1:], len(starts)) - 1], grams[anchor[cut]]))
+            out.append((starts[cut], starts[np.append(cut[1:], len(starts)) - 1], mix(grams[anchor[cut]]), low + anchor[cut]))  # mixed, as anchors have small hashes
     if not out:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -69,59 +70,57 @@ def _unplanes(raw: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
 
 
-def _split(rank: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of suffixes by rank, then by value, and the groups of those equal in both, as their first places."""
-    order = np.lexsort((value, rank))
-    rank, value = rank[order], value[order]
-    return order, np.flatnonzero(np.append(True, (rank[1:] != rank[:-1]) | (value[1:] != value[:-1])))
+def _branch(own: np.ndarray, rank: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Split groups of suffixes by a value and leave out those then alone. Equal suffixes keep their order."""
+    lead = value[np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))]
+    mixed = np.zeros(len(lead), bool)
+    mixed[rank[value != lead[rank]]] = True
+    at = np.flatnonzero(mixed[rank])  # only groups with different values are sorted
+    order = at[np.lexsort((value[at], rank[at]))]
+    own[at], value[at] = own[order], value[order]
+    return _groups(own, (rank[1:] != rank[:-1]) | (value[1:] != value[:-1]))
+
+
+def _groups(own: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes in groups of two or more, and the number of each one's group; ``change`` marks where groups end."""
+    size = np.diff(np.flatnonzero(np.concatenate([[True], change, [True]])))
+    return own[np.repeat(size > 1, size)], np.repeat(np.arange((size > 1).sum()), size[size > 1])
 
 
 def equal_suffixes(data: np.ndarray, at: np.ndarray, bucket: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes that agree with another one over ``length`` bytes, group after group, and each group's first place.
 
-    ``at`` holds where suffixes start. Only suffixes of one ``bucket`` can agree.
+    ``at`` holds where suffixes start; groups list them in that order. Only suffixes of one ``bucket`` can agree.
     """
     padded = np.append(data, np.zeros(8, np.uint8))
     words = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))
-    done, sizes = [], []
-
-    def open_groups(own, cut):
-        """Leave out suffixes that are alone; the others' group numbers."""
-        size = np.diff(np.append(cut, len(own)))
-        keep = np.repeat(size > 1, size)
-        return own[keep], np.repeat(np.arange((size > 1).sum()), size[size > 1])
-
+    done, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    own = np.argsort(bucket, kind="stable")
+    own, rank = _groups(own, np.diff(bucket[own]) != 0) if len(own) else (own, own)
     # Shallow: by words, while groups have more than one suffix.
-    order, cut = _split(bucket, np.zeros(len(at), np.uint8))
-    own, rank = open_groups(order, cut)
-    depth = 0
-    while depth < min(SHALLOW, length - 8) and len(own):
-        order, cut = _split(rank, words[at[own] + depth])
-        own, rank = open_groups(own[order], cut)
-        depth += 8
+    for depth in range(0, min(SHALLOW, length - 8), 8):
+        if len(own):
+            own, rank = _branch(own, rank, words[at[own] + depth])
     # Deep: a blind trie in each group. A node skips to the first place where its suffixes differ and branches there.
     while len(own):
         cut = np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))
-        lead = own[cut][rank]
-        common = np.full(len(own), length)
-        same = np.arange(len(own))
-        for d in range(depth, length, 8):
-            d = min(d, length - 8)
-            differ = words[at[own[same]] + d] != words[at[lead[same]] + d]
-            common[same[differ]] = d
-            same = same[~differ]
-        node = np.minimum.reduceat(common, cut)
-        size = np.diff(np.append(cut, len(own)))
+        place, lead = at[own], at[own[cut]][rank]
+        common, same = np.full(len(own), length), np.arange(len(own))
+        for depth in [*range(min(SHALLOW, length - 8), length - 8, 8), length - 8]:
+            equal = words[place[same] + depth] == words[lead[same] + depth]
+            if not equal.all():
+                common[same[~equal]] = depth
+                same = same[equal]
+        node, size = np.minimum.reduceat(common, cut), np.diff(np.append(cut, len(own)))
         leaf = np.repeat(node >= length, size)
         done.append(own[leaf])
         sizes.append(size[node >= length])
-        own, rank, place = own[~leaf], rank[~leaf], np.repeat(node, size)[~leaf]
+        own, depth = own[~leaf], np.repeat(node, size)[~leaf]
         if len(own):
-            order, cut = _split(rank, words[at[own] + place])
-            own, rank = open_groups(own[order], cut)
-            rank = rank.astype(np.int64)
-    size = np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
-    return (np.concatenate(done) if done else np.zeros(0, np.int64)), np.cumsum(size) - size
+            rank = np.repeat(np.arange((node < length).sum()), size[node < length])
+            own, rank = _branch(own, rank, words[at[own] + depth])
+    size = np.concatenate(sizes)
+    return np.concatenate(done), np.cumsum(size) - size
 
 
 def _runs(starts: np.ndarray, ends: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,7 +179,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT)
 
     def use(number, block, answers):
         data, offsets = buffer(_column(block, "text"))
-        first, last, key = stretches(data, offsets, length)
+        first, last, key, anchor = stretches(data, offsets, length)
         keys, which = np.unique(key >> np.uint64(16), return_inverse=True)
         level = np.frombuffer(b"".join(map(zstandard.decompress, answers)), np.uint8)
         if len(level) != len(keys):
@@ -189,10 +188,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT)
         single = level == 2
         windows = ragged(first[single], (last - first + 1)[single])
         one = level == 1
-        first, last, key = (np.concatenate(x) for x in ((first[one], windows), (last[one], windows),
-                                                        (key[one], span_hashes(data, windows, windows + length))))
-        order = np.lexsort((last, first))
-        first, last, key = first[order], last[order], key[order]
+        first, last, key, anchor = (np.concatenate(x) for x in (
+            (first[one], windows), (last[one], windows), (key[one], span_hashes(data, windows, windows + length)), (anchor[one], windows)))
+        order = np.argsort(first)
+        first, last, key, anchor = first[order], last[order], key[order], anchor[order]
         row = np.searchsorted(offsets, first, "right") - 1
         ids = _column(block, "doc_id").fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
         # Of equal stretches in this block only the earliest can hold a first occurrence.
@@ -212,42 +211,46 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT)
                 size = last[x] + length - first[x]
                 rows.append((s, number, _pack_table(
                     key=key[x], doc_id=ids[row[x]], row=row[x].astype(np.int32), start=first[x] - offsets[row[x]],
-                    size=size.astype(np.int32), text=pa.array([data[ragged(first[x], size)].tobytes()] + [None] * (len(x) - 1), pa.binary()))))
+                    size=size.astype(np.int32), anchor=(anchor[x] - first[x]).astype(np.int32), text=pa.array([data[ragged(first[x], size)].tobytes()] + [None] * (len(x) - 1), pa.binary()))))
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
             zip(*rows) if rows else ((), (), ()), (pa.int32(), pa.int64(), pa.binary()))], ["shard", "block", "packed"])
 
+    def later_windows(data, bucket, start, size, place, anchor):
+        """Spans of the windows that also start earlier, with their stretch; stretches come by document and start."""
+        count = size - length + 1
+        at, piece = ragged(place, count), np.repeat(np.arange(len(count)), count)
+        # Equal windows have equal anchors at equal distances. They are listed by document and start.
+        away = (place + anchor)[piece] - at
+        found, cut = equal_suffixes(data, at, bucket[piece] + away.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), length)
+        later = np.sort(np.delete(found, cut))
+        begin = start[piece[later]] + at[later] - place[piece[later]]
+        return _runs(begin, begin + length, piece[later])
+
     def settle(group: pa.Table) -> pa.Table:
         parts = [_open_table(x) for x in group["packed"].to_pylist()]
         data = np.frombuffer(b"".join(p["text"][0].as_py() for p in parts), np.uint8)
         block = np.repeat(group["block"].to_numpy(), [p.num_rows for p in parts])
-        key, doc, row, start, size = (np.concatenate([p[c].to_numpy() for p in parts]) for c in ("key", "doc_id", "row", "start", "size"))
+        key, doc, row, start, size, anchor = (np.concatenate([p[c].to_numpy() for p in parts])
+                                              for c in ("key", "doc_id", "row", "start", "size", "anchor"))
         size = size.astype(np.int64)
         place = np.cumsum(size) - size
-        earliest = np.lexsort((start, doc))  # stretches in order of document and start
-        key, block, row, start, size, place = (x[earliest] for x in (key, block, row, start, size, place))
-        count = size - length + 1
-        at = ragged(place, count)
-        piece = np.repeat(np.arange(len(count)), count)
-        found, cut = equal_suffixes(data, at, mix(key)[piece], length)
-        if not len(found):
-            return pa.table({"shard": pa.array([], pa.int32()), "block": pa.array([], pa.int64()), "packed": pa.array([], pa.binary())})
-        # Windows are numbered in order of document and, within a stretch, of start.
-        window = start[piece[found]] + at[found] - place[piece[found]]
-        size = np.diff(np.append(cut, len(found)))
-        group_of = np.repeat(np.arange(len(cut)), size)
-        order = np.lexsort((window, doc[earliest][piece[found]], group_of))
-        later = np.delete(found[order], cut)
-        later.sort()
-        own = piece[later]
-        begin = start[own] + at[later] - place[own]
-        begin, end, own = _runs(begin, begin + length, own)
-        order = np.argsort(block[own], kind="stable")
-        begin, end, own = begin[order], end[order], own[order]
-        blocks, cut = np.unique(block[own], return_index=True)
-        shard = group["shard"][0].as_py()
-        packed = [_pack_table(row=row[own[a:b]].astype(np.int64), start=begin[a:b], end=end[a:b])
-                  for a, b in zip(cut, [*cut[1:], len(own)])]
-        return pa.table({"shard": pa.array([shard] * len(packed), pa.int32()), "block": blocks, "packed": pa.array(packed, pa.binary())})
+        order = np.argsort(key)
+        new = np.append(True, np.diff(key[order]) != 0)
+        windows = np.cumsum((size - length + 1)[order])
+        # Some anchors at a time, so that memory does not grow with the shard.
+        batch = np.maximum.accumulate(np.where(new, windows // WINDOWS, 0))
+        out = []
+        for own in np.split(order, np.flatnonzero(np.diff(batch)) + 1):
+            own = own[np.lexsort((start[own], doc[own]))]
+            begin, end, piece = later_windows(data, key[own], start[own], size[own], place[own], anchor[own])
+            out.append((begin, end, block[own[piece]], row[own[piece]]))
+        begin, end, block, row = (np.concatenate(x) for x in zip(*out))
+        order = np.argsort(block, kind="stable")
+        begin, end, row = begin[order], end[order], row[order].astype(np.int64)
+        blocks, cut = np.unique(block[order], return_index=True)
+        packed = [_pack_table(row=row[a:b], start=begin[a:b], end=end[a:b]) for a, b in zip(cut, [*cut[1:], len(row)])]
+        return pa.table({"shard": pa.array([group["shard"][0].as_py()] * len(packed), pa.int32()), "block": pa.array(blocks, pa.int64()),
+                         "packed": pa.array(packed, pa.binary())})
 
     kind = "shard int, block long, packed binary"
     path = fresh_path(spark, "suffixes")
