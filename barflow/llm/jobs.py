@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import byte_pairs, packing, quality, sharding, simhash, suffixes, token_files, toxicity
+from barflow.llm import byte_pairs, packing, quality, search, sharding, simhash, suffixes, token_files, toxicity
 from barflow.session import fresh_path
 
 
@@ -52,6 +52,12 @@ def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match every hundredth document best, by BM25 over all its words."""
+    docs = table(spark, base_dir, "documents")
+    return search.search(docs, docs.where("doc_id % 100 = 0"))
+
+
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint of every document, and the smallest doc_id among its near duplicates."""
     found = simhash.near_duplicates(table(spark, base_dir, "documents"))
