@@ -18,13 +18,13 @@ PY_SPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u202
 
 # A decimal number as a feed cell writes it: optional sign, digits, optional
 # point and fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A number Python's float() accepts once Unicode digits are made ASCII:
 # underscores only between digits, or one of the words inf, infinity, nan.
 _DIGITS = r"[0-9](_?[0-9])*"
-PY_FLOAT_PATTERN = (rf"^[+-]?(({_DIGITS})(\.({_DIGITS})?)?|\.{_DIGITS})([eE][+-]?{_DIGITS})?$"
-                    r"|^(?i)[+-]?(inf|infinity|nan)$")
+PY_FLOAT_PATTERN = (rf"^[+-]?(({_DIGITS})(\.({_DIGITS})?)?|\.{_DIGITS})([eE][+-]?{_DIGITS})?\z"
+                    r"|^(?i)[+-]?(inf|infinity|nan)\z")
 
 
 @lru_cache(maxsize=1)

@@ -85,15 +85,15 @@ def predict(forest: Forest, x: np.ndarray) -> np.ndarray:
     if (forest.roots < 0).any() or len(forest.roots) == 0:
         return np.full(m, np.nan)
     idx = np.broadcast_to(forest.roots, (m, forest.n_trees)).copy()
-    rows = np.arange(m)[:, None]
+    rows, broken = np.arange(m)[:, None], np.zeros((m, forest.n_trees), bool)
     for _ in range(len(forest.feature) + 1):
         f = forest.feature[idx]
         inner = f >= 0
         if not inner.any():
             break
         if x.shape[1]:
-            xv = x[rows, np.where(inner, np.minimum(f, x.shape[1] - 1), 0)]
-            go_left = xv <= forest.threshold[idx]
+            broken |= f >= x.shape[1]  # the node asks for a value that the window lacks
+            go_left = x[rows, np.where(inner & ~broken, f, 0)] <= forest.threshold[idx]
         else:
             go_left = np.ones_like(inner)
         nxt = np.where(go_left, forest.left[idx], forest.right[idx])
@@ -101,7 +101,7 @@ def predict(forest: Forest, x: np.ndarray) -> np.ndarray:
     else:
         return np.full(m, np.nan)
     out = forest.value[idx]
-    out = np.where(forest.feature[idx] >= 0, np.nan, out)
+    out = np.where((forest.feature[idx] >= 0) | broken, np.nan, out)
     return out.mean(axis=1)
 
 

@@ -259,17 +259,22 @@ def forecast_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.forecast_summary(_horizons(spark, base_dir))
 
 
+def _own_dir(spark: SparkSession, kind: str, name: str, base_dir: str) -> str:
+    """A job's default folder for what it writes, one for each input."""
+    return work_path(spark, kind, name, hashlib.sha1(base_dir.encode("utf-8")).hexdigest()[:16])
+
+
 def report_given_forests(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS,
                          out_dir: str | None = None) -> DataFrame:
     """Reports of every stored forest, written as JSON below ``out_dir``."""
-    out = out_dir or work_path(spark, "runs")
+    out = out_dir or _own_dir(spark, "runs", "given_forests", base_dir)
     return analysis.report_given_forests(spark, _nodes(spark, base_dir), _bars(spark, base_dir), run_ts, out)
 
 
 def write_series(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS,
                  out_dir: str | None = None) -> DataFrame:
     """Chart series of every symbol and stored forest, written below ``out_dir``."""
-    out = out_dir or work_path(spark, "runs", "series")
+    out = out_dir or _own_dir(spark, "runs", "series", base_dir)
     return analysis.write_run_series(spark, _nodes(spark, base_dir), _bars(spark, base_dir), run_ts, out)
 
 
@@ -288,7 +293,7 @@ def fit_pooled_forest(spark: SparkSession, base_dir: str, look_back: int = C.LOO
 def analyze_symbols(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS,
                     out_dir: str | None = None) -> DataFrame:
     """The form-driven analysis of every request; reports and series are written below ``out_dir``."""
-    out = out_dir or work_path(spark, "runs")
+    out = out_dir or _own_dir(spark, "runs", "analysis", base_dir)
     return analysis.analyze_symbols(spark, _requests(spark, base_dir), _bars(spark, base_dir), run_ts, out)
 
 
@@ -342,13 +347,13 @@ def feed_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_daily_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch ingestion of daily documents; bars and quarantine are written below ``out_dir``."""
-    out = out_dir or work_path(spark, "ingest", "daily")
+    out = out_dir or _own_dir(spark, "ingest", "daily", base_dir)
     return ingest.ingest_daily_payloads(spark, _daily_docs(spark, base_dir), out)
 
 
 def ingest_weekly_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch ingestion of weekly documents; bars and quarantines are written below ``out_dir``."""
-    out = out_dir or work_path(spark, "ingest", "weekly")
+    out = out_dir or _own_dir(spark, "ingest", "weekly", base_dir)
     return ingest.ingest_weekly_payloads(spark, _weekly_docs(spark, base_dir), out)
 
 
@@ -358,34 +363,29 @@ def ingest_two_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_daily_bars(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge landed bars and parsed daily documents into the bar store below ``store_dir``."""
-    store = store_dir or work_path(spark, "store", "daily_bars")
+    store = store_dir or _own_dir(spark, "store", "daily_bars", base_dir)
     return ingest.upsert_bars(spark, ingest.store_candidates(_bars(spark, base_dir), _daily_docs(spark, base_dir)),
                               store)
 
 
 # Streams -----------------------------------------------------------------------
 
-def _stream_dir(spark: SparkSession, name: str, base_dir: str) -> str:
-    """Sink and checkpoint folder of a stream over the tables below ``base_dir``."""
-    return work_path(spark, "streams", name, hashlib.sha1(base_dir.encode("utf-8")).hexdigest()[:16])
-
-
 def stream_ingest_daily_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                  max_files: int = 1) -> DataFrame:
     """Streaming ingestion of daily documents; resumes from its checkpoint below ``out_dir``."""
-    out = out_dir or _stream_dir(spark, "daily_payloads", base_dir)
+    out = out_dir or _own_dir(spark, "streams", "daily_payloads", base_dir)
     return streams.ingest_daily_stream(spark, read_stream(spark, base_dir, "daily_payloads", max_files), out)
 
 
 def stream_ingest_weekly_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                   max_files: int = 1) -> DataFrame:
     """Streaming ingestion of weekly documents; resumes from its checkpoint below ``out_dir``."""
-    out = out_dir or _stream_dir(spark, "weekly_payloads", base_dir)
+    out = out_dir or _own_dir(spark, "streams", "weekly_payloads", base_dir)
     return streams.ingest_weekly_stream(spark, read_stream(spark, base_dir, "weekly_payloads", max_files), out)
 
 
 def stream_technical_indicators(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                 max_files: int = 1) -> DataFrame:
     """Indicators kept current over a stream of landed daily bars."""
-    out = out_dir or _stream_dir(spark, "technical_indicators", base_dir)
+    out = out_dir or _own_dir(spark, "streams", "technical_indicators", base_dir)
     return streams.indicators_stream(spark, read_stream(spark, base_dir, "daily_bars", max_files), out)

@@ -49,8 +49,8 @@ def with_average_gain_loss(series: DataFrame, period: int = C.RSI_PERIOD) -> Dat
     """Simple ``period``-row means of rises and of falls; row 1's missing change counts as 0."""
     delta = F.col("_delta")
     gained = (series.withColumn("_delta", F.col("close") - F.lag("close").over(in_seq()))
-              .withColumn("_gain", F.when(delta > 0, delta).otherwise(F.lit(0.0)))
-              .withColumn("_loss", F.when(delta < 0, -delta).otherwise(F.lit(0.0))))
+              .withColumn("_gain", F.when((delta > 0) & ~F.isnan(delta), delta).otherwise(F.lit(0.0)))
+              .withColumn("_loss", F.when((delta < 0) & ~F.isnan(delta), -delta).otherwise(F.lit(0.0))))
     return (gained.withColumn("avg_gain", _rows_mean(F.col("_gain"), period))
                   .withColumn("avg_loss", _rows_mean(F.col("_loss"), period))
                   .drop("_delta", "_gain", "_loss"))
