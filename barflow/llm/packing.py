@@ -7,7 +7,6 @@ record: it says which ids of which document lie where in which sequence.
 
 from __future__ import annotations
 
-import json
 import unicodedata
 
 import numpy as np
@@ -17,21 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.positions import with_global_start
-from barflow.llm.pretokens import PieceCodes, word_pieces
+from barflow.llm.pretokens import PieceCodes, model_encoder, word_pieces
 from barflow.llm.texts import buffer, slices
 from barflow.session import fresh_path, ship_package
 
 
-def _word_encoder(vocabulary: str):
-    """Ids of normalized pieces by the tokenizers library; normalization comes before the split."""
-    from tokenizers import Tokenizer
-
-    spec = json.loads(vocabulary)
-    spec["normalizer"], spec["added_tokens"] = None, []
-    tokenizer = Tokenizer.from_str(json.dumps(spec))
-    return lambda pieces: [x.ids for x in tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
-
-
 def normalized(text: str | None) -> str:
     """Composed, and lower case character by character (a capital sigma has only one lower case)."""
     return unicodedata.normalize("NFC", text or "").replace("Σ", "σ").lower()
@@ -43,7 +32,7 @@ def word_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
         vocabulary = f.read()
 
     def run(batches):
-        code, before, task = PieceCodes(_word_encoder(vocabulary)), 0, TaskContext.get().partitionId()
+        code, before, task = PieceCodes(model_encoder(vocabulary)), 0, TaskContext.get().partitionId()
         for batch in slices(batches):
             data, offsets = buffer(pa.array(map(normalized, batch.column("text").to_pylist()), pa.large_string()))
             starts, ends = word_pieces(data, offsets)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.positions import with_global_start
-from barflow.llm.pretokens import PieceCodes, byte_level_pieces
+from barflow.llm.pretokens import PieceCodes, byte_level_pieces, model_encoder
 from barflow.llm.texts import buffer, slices
 from barflow.session import fresh_path, ship_package
 
@@ -46,21 +46,6 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return raw.view("<u4").reshape(-1)
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter that byte-level vocabularies write for each byte: visible Latin-1 signs stand for themselves."""
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    other = iter(range(256, 512))
-    return {b: chr(b) if b in plain else chr(next(other)) for b in range(256)}
-
-
-def _byte_level_encoder(vocabulary: str):
-    """Ids of pieces by the tokenizers library's model; the split into pieces comes before it."""
-    from tokenizers import Tokenizer
-
-    model, letters = Tokenizer.from_str(vocabulary).model, _byte_letters()
-    return lambda pieces: [[t.id for t in model.tokenize(p.decode("latin-1").translate(letters))] for p in pieces]
-
-
 def byte_level_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Token ids of each text with ``end_id`` after it, as little-endian 32-bit integers."""
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -70,7 +55,7 @@ def byte_level_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> D
         raise ValueError("the tokenizer must split at byte level and add no space before a text")
 
     def run(batches):
-        code, end = PieceCodes(_byte_level_encoder(vocabulary)), np.array([end_id], "<u4").tobytes()
+        code, end = PieceCodes(model_encoder(vocabulary)), np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
             data, offsets = buffer(batch.column("text"))
             starts, ends = byte_level_pieces(data, offsets)
