@@ -156,11 +156,26 @@ def fit_tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, bootstrap:
     (feature, threshold, left, right, value) with the root at 0; leaves have
     feature -1.
     """
-    n, n_feat = x.shape
+    n = len(x)
     counts = np.bincount(rng.integers(0, n, n), minlength=n) if bootstrap else np.ones(n, dtype=np.int64)
     keep = counts > 0
-    xs, ys, ws = x[keep], y[keep], counts[keep].astype("float64")
-    k = len(ys)
+    return grow_tree(x[keep], y[keep], counts[keep].astype("float64"))
+
+
+def resample_counts(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
+    """How often a tree draws each row: Poisson counts with mean 1 that depend on the row's id alone."""
+    key = np.random.SeedSequence([seed, tree]).generate_state(1, np.uint64)
+    h = ids.astype(np.int64).view(np.uint64) ^ key
+    for _ in range(2):
+        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    h ^= h >> np.uint64(32)
+    at_most = np.cumsum(np.exp(-1.0) / np.cumprod(np.r_[1.0, np.arange(1.0, 16.0)]))
+    return np.searchsorted(at_most, (h >> np.uint64(11)) / 2.0**53, side="right")
+
+
+def grow_tree(xs: np.ndarray, ys: np.ndarray, ws: np.ndarray):
+    """The tree of :func:`fit_tree` for given rows and their weights."""
+    k, n_feat = xs.shape
     wys = ws * ys
     cap = 2 * k + 1
     feature = np.full(cap, -1, dtype=np.int64)
@@ -241,7 +256,7 @@ def fit_tree(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, bootstrap:
     return feature[:n_nodes], threshold[:n_nodes], left[:n_nodes], right[:n_nodes], value[:n_nodes]
 
 
-def _nullable_int(values: np.ndarray, present: np.ndarray) -> pd.Series:
+def nullable_int(values: np.ndarray, present: np.ndarray) -> pd.Series:
     return pd.Series(np.where(present, values, 0)).astype("Int32").mask(~present)
 
 
@@ -257,10 +272,10 @@ def fit_forest(x: np.ndarray, y: np.ndarray, trees, seed: int, key: str,
         parts.append(pd.DataFrame({
             "tree": np.full(len(f), int(t), dtype=np.int32),
             "node": np.arange(len(f), dtype=np.int32),
-            "feature": _nullable_int(f, inner),
+            "feature": nullable_int(f, inner),
             "threshold": np.where(inner, thr, np.nan),
-            "left_node": _nullable_int(lft, inner),
-            "right_node": _nullable_int(rgt, inner),
+            "left_node": nullable_int(lft, inner),
+            "right_node": nullable_int(rgt, inner),
             "value": np.where(inner, np.nan, val),
         }))
     if not parts:

@@ -129,6 +129,20 @@ def test_pooled_forest_laws(spark):
     assert scored.where("prediction IS NULL").count() == 0
 
 
+def test_pooled_forest_is_the_same_wherever_nodes_are_split(spark):
+    series = clean_bars(_periodic_bars(spark).unionByName(_periodic_bars(spark, "600000", 80)))
+    whole = forests.fit_pooled_forest(series, look_back=7, trees=3)
+    parts = forests.fit_pooled_forest(series, look_back=7, trees=3, small_node=30)
+    for nodes in (whole, parts):
+        for _, tree in nodes.toPandas().groupby("tree"):
+            inner = tree[tree["feature"].notna()]
+            kids = [*inner["left_node"], *inner["right_node"]]
+            assert len(kids) == len(set(kids)) and set(kids) | {0} == set(tree["node"]) and 0 not in kids
+    a, b = (sorted(map(tuple, n.select("tree", F.coalesce("feature", F.lit(-1)), F.coalesce("threshold", "value")).collect()))
+            for n in (whole, parts))
+    assert a == b
+
+
 def test_analysis_laws(spark, small_dir, tmp_path):
     run = dt.datetime(2024, 1, 7, 18, 0, 0)
     out = analysis.analyze_symbols(spark, jobs._requests(spark, small_dir), jobs._bars(spark, small_dir), run,
