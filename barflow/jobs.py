@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import config as C
-from barflow.operators import (cleaning, features, forecasting, forests, indicators, merging, payloads,
+from barflow.operators import (cleaning, features, forecasting, forests, indicators, merging, outcomes, payloads,
                                reports, requests)
 from barflow.plans import analysis, ingest
 from barflow.session import work_path
@@ -116,6 +116,16 @@ def crossover_screen(spark: SparkSession, base_dir: str, k: int = C.SCREEN_BARS)
     return indicators.crossover_screen(_indicators(spark, base_dir), k)
 
 
+def signal_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether crossovers and RSI zones foretold later changes of the close."""
+    return outcomes.signal_outcomes(_indicators(spark, base_dir))
+
+
+def backfill_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of each symbol's daily history to request from the feed again."""
+    return outcomes.backfill_plan(_bars(spark, base_dir))
+
+
 # Features -----------------------------------------------------------------
 
 
@@ -297,6 +307,11 @@ def analyze_symbols(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS,
     return analysis.analyze_symbols(spark, _requests(spark, base_dir), _bars(spark, base_dir), run_ts, out)
 
 
+def model_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out error of fresh forests for every requested symbol and look-back."""
+    return analysis.model_accuracy(spark, _requests(spark, base_dir), _bars(spark, base_dir))
+
+
 def console_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.console_forecast(spark, _requests(spark, base_dir), _bars(spark, base_dir))
 

@@ -61,8 +61,11 @@ def merge_sources(daily: DataFrame, weekly: DataFrame) -> DataFrame:
     """The daily feed wins a shared date; a symbol with one source passes
     through whole, repeats and NULLs included. Nothing is cleaned."""
     union = union_sources(daily, weekly)
-    ranks = union.groupBy("symbol").agg((F.min("src_rank") == F.max("src_rank")).alias("_single"))
-    tagged = union.join(ranks, "symbol")
+    # Sources are compared over a symbol's dates, and rows are tagged by date, so a hot symbol's rows never meet.
+    days = union.groupBy("symbol", "date").agg(F.min("src_rank").alias("_lo"), F.max("src_rank").alias("_hi"))
+    whole = Window.partitionBy("symbol")
+    ranks = days.select("symbol", "date", (F.min("_lo").over(whole) == F.max("_hi").over(whole)).alias("_single"))
+    tagged = union.join(ranks, ["symbol", "date"])
     both = first_bar_per_date(tagged.where(~F.col("_single")).drop("_single"))
     single = tagged.where(F.col("_single")).drop("_single")
     merged = both.unionByName(single)

@@ -33,16 +33,18 @@ def _materialize_nodes(spark: SparkSession, nodes: DataFrame) -> DataFrame:
 
 
 def run_outputs(spark: SparkSession, series: DataFrame, nodes: DataFrame, run_ts: dt.datetime,
-                out_dir: str, panel_symbols: DataFrame | None = None) -> DataFrame:
+                out_dir: str, panel_symbols: DataFrame | None = None, asked: DataFrame | None = None) -> DataFrame:
     """Roll forests forward, write their reports and the run's chart series.
 
+    With ``asked``, a report is written for each of its rows, by ``model_id``, instead of one for each model.
     Returns the reports (one row per model) with ``run_id``.
     """
     latest = features.latest_bar(series)
     paths = forecasting.forecast_paths(nodes, series).persist(StorageLevel.MEMORY_AND_DISK)
     horizons = forecasting.horizon_prices(paths, latest)
     rep = reports.forecast_report(horizons, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
-    reports.write_reports(rep, f"{out_dir}/reports", run_ts)
+    written = rep if asked is None else rep.join(asked.select("model_id"), "model_id")
+    reports.write_reports(written, f"{out_dir}/reports", run_ts)
     chart_symbols = series if panel_symbols is None else series.join(panel_symbols, "symbol", "left_semi")
     panels = indicators.indicator_panels(indicators.technical_indicators(chart_symbols))
     chart = reports.chart_series(panels, forecasting.forecast_series(paths, latest), run_ts)
@@ -59,9 +61,11 @@ def analyze_symbols(spark: SparkSession, quote_requests: DataFrame, bars: DataFr
     checked = requests.validate_requests(quote_requests)
     series = clean_bars(bars).persist(StorageLevel.MEMORY_AND_DISK)
     status = requests.series_status(checked.where("valid"), bars, series)
-    ok = status.where(F.col("status") == "ok").select("symbol", "look_back").distinct()
+    asked = status.where(F.col("status") == "ok").select(
+        "symbol", "look_back", forests.model_id(F.col("symbol"), F.col("look_back"), seed).alias("model_id"))
+    ok = asked.select("symbol", "look_back").distinct()
     nodes = _materialize_nodes(spark, forests.fit_forests(features.with_scaled(series), ok, trees, seed))
-    rep = run_outputs(spark, series, nodes, run_ts, out_dir, panel_symbols=ok.select("symbol").distinct())
+    rep = run_outputs(spark, series, nodes, run_ts, out_dir, ok.select("symbol").distinct(), asked)
     models = forecasting.models_of(nodes)
     fitted = rep.join(models, "model_id").select(
         F.col("symbol").alias("_sym"), F.col("look_back").alias("_lb"), *reports.REPORT_FIELDS)
@@ -74,6 +78,24 @@ def analyze_symbols(spark: SparkSession, quote_requests: DataFrame, bars: DataFr
     return out
 
 
+def model_accuracy(spark: SparkSession, quote_requests: DataFrame, bars: DataFrame, trees: int = C.TREES,
+                   seed: int = C.SEED) -> DataFrame:
+    """Held-out error of a fresh forest for every requested symbol and look-back, in price units, beside that of
+    the naive forecast, which repeats the previous close. Forests see training samples only."""
+    series = clean_bars(bars)
+    valid = requests.validate_requests(quote_requests).where("valid")
+    ok = requests.series_status(valid, bars, series).where("status = 'ok'").select("symbol", "look_back").distinct()
+    nodes = _materialize_nodes(spark, forests.fit_forests(features.with_scaled(series), ok, trees, seed))
+    scored = forecasting.scored_samples(nodes, series)
+    test, label = F.col("split") == "test", F.col("label_price")
+    errors = scored.groupBy("model_id").agg(
+        F.count_if(~test).alias("n_train"), F.count_if(test).alias("n_test"),
+        F.avg(F.when(test, F.abs(F.col("prediction_price") - label))).alias("mae"),
+        F.avg(F.when(test, F.abs(F.col("prev_close") - label))).alias("naive_mae"))
+    return errors.join(forecasting.models_of(nodes), "model_id").select(
+        "symbol", "look_back", "n_train", "n_test", "mae", "naive_mae")
+
+
 def console_forecast(spark: SparkSession, quote_requests: DataFrame, bars: DataFrame,
                      look_back: int = C.CONSOLE_LOOK_BACK, trees: int = C.TREES, seed: int = C.SEED) -> DataFrame:
     """Four forecast lines per request whose code, exactly as typed, names a
