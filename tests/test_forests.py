@@ -150,6 +150,7 @@ def test_analysis_laws(spark, small_dir, tmp_path):
     status = {r.request_id: r for r in jobs.series_status(spark, small_dir).collect()}
     checked = {r.request_id: r for r in jobs.validate_requests(spark, small_dir).collect()}
     assert len(out) == len(checked)
+    assert spark.read.json(f"{tmp_path}/reports").count() == sum(r.status == "ok" for r in out) > 0
     ranges = {}
     for r in out:
         want = checked[r.request_id].reason or status[r.request_id].status
