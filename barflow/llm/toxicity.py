@@ -85,12 +85,15 @@ def bare(word: str) -> str:
 
 
 def terms(word: str) -> list[str]:
-    """What can be learned from a word: its beginnings of three to seven letters."""
-    return [word[:n] for n in range(3, min(len(word), 7) + 1)]
+    """What can be learned from a word: its beginnings of three to seven letters, and the whole of a longer one.
+
+    Clean words may begin like a long insult; then only the whole word tells them apart.
+    """
+    return [word[:n] for n in range(3, min(len(word), 7) + 1)] + [word] * (len(word) > 7)
 
 
 def learn_insults(labelled: DataFrame) -> list[str]:
-    """Beginnings of words that mark toxic documents; ``labelled`` has doc_id, text and toxic.
+    """Words and beginnings of words that mark toxic documents; ``labelled`` has doc_id, text and toxic.
 
     One counts if toxic documents hold it more often than chance allows among so many. They are taken by how
     many documents they help to explain, and three explain a document, so that words which merely stand beside
@@ -118,7 +121,7 @@ def learn_insults(labelled: DataFrame) -> list[str]:
     if not counts.get(1) or not counts.get(0):
         return []
     share = counts[1] / (counts[0] + counts[1])
-    # The chance that all of n holders are toxic is share^n, for each of very many beginnings.
+    # The chance that all of n holders are toxic is share^n, for each of very many terms.
     least = max(5, math.ceil(math.log(1e-7) / math.log(share)))
     found = (labelled.mapInArrow(run, "term string, docs array<long>, clean long").groupBy("term")
              .agg(F.flatten(F.collect_list("docs")).alias("docs"), F.sum("clean").alias("clean"))
