@@ -8,7 +8,6 @@ documents give the insults and the weight of every kind of match, and a document
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -95,9 +94,10 @@ def terms(word: str) -> list[str]:
 def learn_insults(labelled: DataFrame) -> list[str]:
     """Words and beginnings of words that mark toxic documents; ``labelled`` has doc_id, text and toxic.
 
-    One counts if toxic documents hold it more often than chance allows among so many. They are taken by how
-    many documents they help to explain, and three explain a document, so that words which merely stand beside
-    insults are not learned. Of texts that begin or end alike one counts, as copies repeat all their words.
+    One counts if toxic documents hold it more often than chance allows among as many terms as are equally
+    frequent. Beyond the rarest these are few, so insults of a language with few documents count too. They are
+    taken by how many documents they help to explain, and three explain a document, so that words which merely
+    stand beside insults are not learned. Of texts that begin or end alike one counts, as copies repeat all their words.
     """
     labelled = labelled.select("doc_id", "text", "toxic")
     for side in (F.left, F.right):
@@ -121,11 +121,19 @@ def learn_insults(labelled: DataFrame) -> list[str]:
     if not counts.get(1) or not counts.get(0):
         return []
     share = counts[1] / (counts[0] + counts[1])
-    # The chance that all of n holders are toxic is share^n, for each of very many terms.
-    least = max(5, math.ceil(math.log(1e-7) / math.log(share)))
-    found = (labelled.mapInArrow(run, "term string, docs array<long>, clean long").groupBy("term")
-             .agg(F.flatten(F.collect_list("docs")).alias("docs"), F.sum("clean").alias("clean"))
-             .where((F.size("docs") >= least) & (F.col("clean") * 50 <= F.size("docs"))).collect())
+    counted = (labelled.mapInArrow(run, "term string, docs array<long>, clean long").groupBy("term")
+               .agg(F.flatten(F.collect_list("docs")).alias("docs"), F.sum("clean").alias("clean")).persist())
+    try:
+        held_by = (F.size("docs") + F.col("clean")).alias("n")
+        tested = {r["n"]: r["count"] for r in counted.groupBy(held_by).count().where("n >= 5").collect()}
+        # The chance that all of n holders are toxic is share^n; this many terms would be learned by mere chance.
+        least, by_chance = 5, sum(count * share**n for n, count in tested.items())
+        while by_chance > 0.2:
+            by_chance -= tested.get(least, 0) * share**least
+            least += 1
+        found = counted.where((F.size("docs") >= least) & (F.col("clean") * 50 <= F.size("docs"))).collect()
+    finally:
+        counted.unpersist()
     holders, needed, out = {r["term"]: r["docs"] for r in found}, defaultdict(lambda: 3), []
     while holders:
         gain = {t: sum(needed[d] > 0 for d in docs) for t, docs in holders.items()}
