@@ -280,3 +280,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT)
 
     return with_blocks(docs, sent.where("shard < 0").unionByName(settled), cut_out,
                        schema + ", n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
+
+
+def whole_characters(kept: bytes, removed: list[tuple[int, int]]) -> str:
+    """What is left of a text, without the bytes of characters that the edges of removed runs cut in two."""
+    parts, at, last = [], 0, 0
+    for start, end in removed:
+        parts.append(kept[at:at + start - last])
+        at, last = at + start - last, end
+    return "".join(bytes(part).decode("utf-8", "ignore") for part in [*parts, kept[at:]])
