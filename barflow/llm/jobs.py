@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import byte_pairs, packing, quality, search, sharding, simhash, suffixes, token_files, toxicity
+from barflow.llm import byte_pairs, collocations, mixing, packing, quality, search, sharding, simhash, suffixes, token_files, toxicity
 from barflow.session import fresh_path
 
 
@@ -90,3 +90,14 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     left = suffixes.remove_repeats(table(spark, base_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words the mix of sources takes of every document, repeats counted, beside its source's target."""
+    mixed = mixing.with_copies(table(spark, base_dir, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "source")
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return collocations.collocations(table(spark, base_dir, "documents"))
