@@ -39,7 +39,7 @@ def plain(turns):
                 heapq.heappush(ahead, (cost + 1 + 5 * (faults[i] == "t"), audit + "R", i + 1, to, (*left, f"{NAMES[to]}:{turns[i][2]}")))
         if i < len(turns):
             heapq.heappush(ahead, (cost + 2, audit + "D", i + 1, last, left))
-            if faults[i] not in ("b", "d") and initials[i] in AFTER[last]:
+            if faults[i] not in ("b", "d") and initials[i] in set(AFTER[last]):
                 heapq.heappush(ahead, (cost + 5 * (faults[i] == "t"), audit + "K", i + 1, initials[i], (*left, ":".join(turns[i][1:]))))
 
 
