@@ -79,7 +79,7 @@ def forest_from_nodes(nodes: pd.DataFrame) -> Forest:
 
 def predict(forest: Forest, x: np.ndarray) -> np.ndarray:
     """Mean prediction of all trees for each row of ``x`` (shape m by L); NaN
-    when some tree's walk cannot reach a leaf with a value."""
+    when some tree's walk cannot reach a leaf with a value or asks for a value that is NaN."""
     x = np.atleast_2d(np.asarray(x, dtype="float64"))
     m = x.shape[0]
     if (forest.roots < 0).any() or len(forest.roots) == 0:
@@ -93,7 +93,9 @@ def predict(forest: Forest, x: np.ndarray) -> np.ndarray:
             break
         if x.shape[1]:
             broken |= f >= x.shape[1]  # the node asks for a value that the window lacks
-            go_left = x[rows, np.where(inner & ~broken, f, 0)] <= forest.threshold[idx]
+            asked = x[rows, np.where(inner & ~broken, f, 0)]
+            broken |= inner & np.isnan(asked)
+            go_left = asked <= forest.threshold[idx]
         else:
             go_left = np.ones_like(inner)
         nxt = np.where(go_left, forest.left[idx], forest.right[idx])
@@ -105,16 +107,27 @@ def predict(forest: Forest, x: np.ndarray) -> np.ndarray:
     return out.mean(axis=1)
 
 
-def rollout(forest: Forest, seed: np.ndarray, steps: int) -> np.ndarray:
-    """Recursive forecast: predict, drop the oldest feature, append the prediction."""
-    window = np.array(seed, dtype="float64")
-    out = np.empty(steps)
+def rollouts(forest: Forest, seeds: np.ndarray, steps: int, ends: np.ndarray | None = None) -> np.ndarray:
+    """Recursive forecasts from many windows at once: predict, drop the oldest value, append the prediction.
+
+    Returns one row of ``steps`` predictions for each row of ``seeds``. A row stops after ``ends`` steps, if given, and
+    holds NaN from there on. A prediction that is NaN counts as missing in later windows.
+    """
+    m, look_back = seeds.shape
+    ends = np.full(m, steps) if ends is None else ends
+    path = np.full((m, look_back + steps), np.nan)
+    path[:, :look_back] = np.where(np.isnan(seeds), np.inf, seeds)  # a value, not a missing one: no threshold reaches it
     for k in range(steps):
-        p = predict(forest, window[None, :])[0]
-        out[k] = p
-        window = np.roll(window, -1)
-        window[-1] = p
-    return out
+        own = np.flatnonzero(ends > k)
+        if not len(own):
+            break
+        path[own, look_back + k] = predict(forest, path[own, k:k + look_back])
+    return path[:, look_back:]
+
+
+def rollout(forest: Forest, seed: np.ndarray, steps: int) -> np.ndarray:
+    """The recursive forecast from one window."""
+    return rollouts(forest, np.asarray(seed, dtype="float64")[None, :], steps)[0]
 
 
 def windows(z: np.ndarray, look_back: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow import config as C
 from barflow.operators import (cleaning, features, forecasting, forests, indicators, merging, outcomes, payloads,
-                               reports, requests)
-from barflow.plans import analysis, ingest
-from barflow.session import work_path
+                               reconciling, reports, requests)
+from barflow.plans import analysis, ingest, retraining
+from barflow.session import fresh_path, work_path
 from barflow.sources import read_stream, read_table
 from barflow.streaming import jobs as streams
 
@@ -176,6 +176,11 @@ def union_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return merging.union_sources(_bars(spark, base_dir), _weekly(spark, base_dir))
 
 
+def reconcile_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each weekly bar beside the same week from daily bars, and weeks that one feed lacks."""
+    return reconciling.reconcile_feeds(read_table(spark, base_dir, "weekly_bars"), _bars(spark, base_dir))
+
+
 def first_bar_per_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return merging.first_bar_per_date(union_sources(spark, base_dir))
 
@@ -269,6 +274,17 @@ def forecast_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.forecast_summary(_horizons(spark, base_dir))
 
 
+def backtest_horizons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the reported forecasts would have turned out on every held-out day, for each stored forest."""
+    return forecasting.backtest_horizons(forecasting.past_forecasts(_nodes(spark, base_dir), _series(spark, base_dir)))
+
+
+def forecast_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reported forecast with the margin that nine in ten held-out forecasts would have kept."""
+    past = forecasting.past_forecasts(_nodes(spark, base_dir), _series(spark, base_dir))
+    return forecasting.forecast_intervals(_horizons(spark, base_dir), past)
+
+
 def _own_dir(spark: SparkSession, kind: str, name: str, base_dir: str) -> str:
     """A job's default folder for what it writes, one for each input."""
     return work_path(spark, kind, name, hashlib.sha1(base_dir.encode("utf-8")).hexdigest()[:16])
@@ -300,6 +316,14 @@ def fit_pooled_forest(spark: SparkSession, base_dir: str, look_back: int = C.LOO
     return forests.fit_pooled_forest(_series(spark, base_dir), look_back, trees, seed)
 
 
+def refresh_forests(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fit those stored forests again whose symbol's history has changed since their fit.
+
+    Without ``store_dir`` the landed forests are copied to a new store first.
+    """
+    return retraining.refresh_forests(spark, _bars(spark, base_dir), store_dir or fresh_path(spark, "forest_store"), _nodes(spark, base_dir))
+
+
 def analyze_symbols(spark: SparkSession, base_dir: str, run_ts=C.DEFAULT_RUN_TS,
                     out_dir: str | None = None) -> DataFrame:
     """The form-driven analysis of every request; reports and series are written below ``out_dir``."""

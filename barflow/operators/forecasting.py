@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow import config as C
-from barflow.functions.trees import forest_from_nodes, predict, rollout, windows
+from barflow.functions.trees import forest_from_nodes, predict, rollout, rollouts, windows
 from barflow.operators.features import with_scaled
 from barflow.session import ship_package
 
@@ -67,7 +67,7 @@ def _score_kernel(fraction: float):
         m = len(label)
         if m == 0:
             return pd.DataFrame(columns=[f.name for f in SCORED.fields])
-        pred = predict(forest_from_nodes(nodes), x)
+        pred = predict(forest_from_nodes(nodes), np.where(np.isnan(x), np.inf, x))
         lo, hi = float(series["lo"].iloc[0]), float(series["hi"].iloc[0])
         rng = 1.0 if hi == lo else hi - lo
         sample_no = np.arange(1, m + 1)
@@ -160,3 +160,73 @@ def forecast_series(paths: DataFrame, latest: DataFrame) -> DataFrame:
     future = paths.select("model_id", "symbol", "step", "date", F.lit("forecast").alias("kind"), "price")
     return actual.unionByName(future)
 
+
+PAST_FORECASTS = T.StructType([
+    T.StructField("model_id", T.LongType()), T.StructField("symbol", T.StringType()), T.StructField("horizon", T.StringType()),
+    T.StructField("date", T.DateType()), T.StructField("forecast", T.DoubleType()), T.StructField("current", T.DoubleType()),
+    T.StructField("actual", T.DoubleType()),
+])
+
+
+def _past_kernel(fraction: float, horizons: tuple[int, ...], names: tuple[str, ...]):
+    def apply(series: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        none = pd.DataFrame(columns=[f.name for f in PAST_FORECASTS.fields])
+        if series.empty or nodes.empty:
+            return none
+        series = series.sort_values("seq", kind="stable")
+        look_back, n = int(series["look_back"].iloc[0]), len(series)
+        x, label = windows(series["scaled"].to_numpy(dtype="float64"), look_back)
+        start = np.arange(int(np.floor(len(label) * fraction)), len(label))
+        row = start + look_back  # the row of each start's label
+        reach = np.array([max((h for h in horizons if r + h < n), default=0) for r in row.tolist()], dtype=np.int64)
+        if not reach.any():
+            return none
+        paths = rollouts(forest_from_nodes(nodes), x[start], int(reach.max()), reach)
+        lo, hi = float(series["lo"].iloc[0]), float(series["hi"].iloc[0])
+        close, dates = series["close"].to_numpy(dtype="float64"), series["date"].to_numpy()
+        out = []
+        for h, name in zip(horizons, names):
+            own = np.flatnonzero(row + h < n)
+            own = own[~np.isnan(paths[own, h - 1])] if len(own) else own
+            if len(own):
+                out.append(pd.DataFrame({
+                    "model_id": series["model_id"].iloc[0], "symbol": series["symbol"].iloc[0], "horizon": name, "date": dates[row[own]],
+                    "forecast": paths[own, h - 1] * (1.0 if hi == lo else hi - lo) + lo, "current": close[row[own]], "actual": close[row[own] + h]}))
+        return pd.concat(out, ignore_index=True) if out else none
+    return apply
+
+
+def past_forecasts(nodes: DataFrame, series: DataFrame, fraction: float = C.TRAIN_FRACTION) -> DataFrame:
+    """What each model would have forecast on every held-out day whose outcome is known: one row a day and horizon.
+
+    All days of a model are rolled forward together, each only as far as its longest horizon with an outcome.
+    """
+    stats = _scaled_stats(series).select("symbol", "seq", "date", "close", "scaled", "lo", "hi")
+    paired = models_of(nodes).join(stats, "symbol")
+    return _cogroup(paired, nodes, _past_kernel(fraction, C.HORIZONS, C.HORIZON_NAMES), PAST_FORECASTS)
+
+
+def backtest_horizons(past: DataFrame) -> DataFrame:
+    """Mean error of each model at each horizon, that of the naive forecast, which repeats the current price, and how often the
+    direction was right."""
+    forecast, current, actual = F.col("forecast"), F.col("current"), F.col("actual")
+    return past.groupBy("model_id", "symbol", "horizon").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(forecast - actual)).alias("mae"), F.avg(F.abs(current - actual)).alias("naive_mae"),
+        F.count_if((forecast > current) == (actual > current)).alias("hits"))
+
+
+def forecast_intervals(prices: DataFrame, past: DataFrame, percent: int = 90) -> DataFrame:
+    """Each model's forecast prices with the margin that ``percent`` in 100 of its held-out forecasts would have kept.
+
+    With n past errors the margin is the k-th smallest, k the smallest whole number of at least percent / 100 * (n + 1). With too
+    few errors for that it is NULL. ``prices`` comes from ``horizon_prices``; errors of a model are bounded by its calendar.
+    """
+    errors = past.groupBy("model_id", "horizon").agg(F.sort_array(F.collect_list(F.abs(F.col("forecast") - F.col("actual")))).alias("errors"))
+    columns = F.array(*[F.struct(F.lit(name).alias("horizon"), F.col(f"p{h}").alias("price")) for h, name in zip(C.HORIZONS, C.HORIZON_NAMES)])
+    long = prices.select("model_id", "symbol", F.explode(columns).alias("h")).select("model_id", "symbol", "h.*").join(errors, ["model_id", "horizon"], "left")
+    n = F.when(F.col("errors").isNull(), 0).otherwise(F.size("errors"))
+    k = F.floor((percent * (F.col("n") + 1) + 99) / 100).cast("int")
+    margin = F.when(F.col("k") <= F.col("n"), F.try_element_at("errors", F.greatest("k", F.lit(1))))
+    return (long.withColumn("n", n.cast("bigint")).withColumn("k", k).withColumn("margin", margin)
+            .select("model_id", "symbol", "horizon", "n", "price", "margin", (F.col("price") - F.col("margin")).alias("low"),
+                    (F.col("price") + F.col("margin")).alias("high")))
