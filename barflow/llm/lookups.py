@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from barflow.llm.texts import slices
+from barflow.llm.texts import release_memory, slices
 from barflow.session import ship_package
 
 BLOCK_BYTES = 8 << 20
@@ -35,26 +35,26 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.searchsorted(shard_bounds(shards), keys, "right").astype(np.int32)
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _numbered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     task = TaskContext.get().partitionId()
-    for i, batch in enumerate(slices(batches, limit=BLOCK_BYTES)):
+    for i, batch in enumerate(slices(batches, limit=limit)):
         yield (task << 32) + i, batch
 
 
 def consult(docs: DataFrame, ask: Ask, answer: Callable[..., Iterator[pa.RecordBatch]],
             use: Callable[[int, pa.Table, list[bytes]], Iterator[pa.RecordBatch]], schema: str,
-            shards: int, table: DataFrame | None = None) -> DataFrame:
+            shards: int, table: DataFrame | None = None, limit: int = BLOCK_BYTES) -> DataFrame:
     """Apply ``use`` to every block of ``docs`` and the answers to its questions.
 
     ``ask(block)`` gives the block's sorted distinct keys and a function that packs keys a to b as bytes.
     ``answer(packed questions, rows of the table)`` gives one packed answer per question; the table has a
-    column ``shard``. ``use(number, block, answers)`` gets the answers in key order.
+    column ``shard``. ``use(number, block, answers)`` gets the answers in key order. Blocks hold about ``limit`` bytes.
     """
     ship_package(docs.sparkSession)
 
     def asking(batches):
         bounds = shard_bounds(shards)
-        for block, batch in _numbered(batches):
+        for block, batch in _numbered(batches, limit):
             keys, pack = ask(batch)
             cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
             rows = [(s, block, pack(a, b)) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
@@ -64,6 +64,7 @@ def consult(docs: DataFrame, ask: Ask, answer: Callable[..., Iterator[pa.RecordB
     def answering(questions: pa.Table, rows: pa.Table | None = None) -> pa.Table:
         if not questions.num_rows:
             return questions
+        release_memory()
         packed = answer(questions["packed"].to_pylist(), *([] if rows is None else [rows]))
         return pa.table([questions["shard"], questions["block"], pa.array(packed, pa.binary())], ["shard", "block", "packed"])
 
@@ -74,11 +75,11 @@ def consult(docs: DataFrame, ask: Ask, answer: Callable[..., Iterator[pa.RecordB
     else:
         answers = questions.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(
             lambda q, rows: answering(q, rows), kind)
-    return with_blocks(docs, answers, use, schema)
+    return with_blocks(docs, answers, use, schema, limit)
 
 
 def with_blocks(docs: DataFrame, sent: DataFrame, use: Callable[[int, pa.Table, list[bytes]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
+                schema: str, limit: int = BLOCK_BYTES) -> DataFrame:
     """Apply ``use(number, block, packed)`` to every block of ``docs`` and what was sent to it, in shard order.
 
     ``sent`` has the columns shard, block and packed.
@@ -86,7 +87,7 @@ def with_blocks(docs: DataFrame, sent: DataFrame, use: Callable[[int, pa.Table,
     ship_package(docs.sparkSession)
 
     def packing(batches):
-        for block, batch in _numbered(batches):
+        for block, batch in _numbered(batches, limit):
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
                 out.write_batch(batch)
@@ -94,6 +95,7 @@ def with_blocks(docs: DataFrame, sent: DataFrame, use: Callable[[int, pa.Table,
                                              ["block", "packed"])
 
     def using(block: pa.Table, packed: pa.Table) -> pa.Table:
+        release_memory()
         with pa.ipc.open_stream(block["packed"][0].as_buffer()) as stream:
             own = stream.read_all()
         ordered = packed.sort_by("shard")["packed"].to_pylist() if packed.num_rows else []

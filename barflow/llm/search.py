@@ -1,10 +1,11 @@
-"""Exact top-k search by BM25 over an inverted index in shards.
+"""Exact top-k search by BM25 over an inverted index in shards, with block-max WAND pruning.
 
 A shard indexes a few megabytes of documents: for every term its postings, cut at blocks of documents, with the
-largest term frequency share of each block. A query adds up these largest shares to bounds of whole blocks. The best
-blocks are scored first and set a threshold; then only blocks whose bound reaches it are scored. Document
-frequencies and the mean length come from all documents, so scores of different shards compare, and the best
-of all shards' answers are the exact result.
+largest term frequency share of each block. The terms of a query are ordered by the most that they can add to a score.
+The k-th best score so far sets a pivot: documents that hold only terms behind it cannot reach that score, so only the
+postings before it are read. What the others may add is bounded for each block, and documents that can still get into
+the result are scored in full. Document frequencies and the mean length come from all documents, so scores of different
+shards compare, and the best of all shards' answers are the exact result.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from barflow.session import fresh_path, ship_package
 K1, B = 1.2, 0.75
 BLOCK = 64  # documents whose scores share a bound
 PAIRS = 2_000_000  # terms of queries, counted for each query, that a round of searching sends to all tasks
+SEEDS = 512  # postings of a query's strongest terms that set its first threshold
+NO_ID = np.iinfo(np.int64).min  # stands for a NULL id
 FIELDS = ("terms", "first", "doc", "share", "length", "ids")
 
 
@@ -47,7 +50,7 @@ def build_index(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, limit=BLOCK_BYTES):
             term, row, count, length = _postings(batch.column("text"))
             first = np.flatnonzero(np.append(True, term[1:] != term[:-1]))[:len(term)]
-            ids = batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False)
             arrays = (term[first], np.append(first, len(term)).astype(np.int32), row.astype(np.int32), count.astype(np.int32), length, ids)
             yield pa.RecordBatch.from_arrays([pa.array([len(length)], pa.int64()), pa.array([int(length.sum())], pa.int64()),
                                               *(pa.array([a.tobytes()], pa.binary()) for a in arrays)], ["n_docs", "n_words", *FIELDS])
@@ -74,7 +77,7 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     def run(batches):
         for batch in slices(batches):
             term, row, _, _ = _postings(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(term.view(np.int64))], ["query", "term"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").fill_null(NO_ID).take(pa.array(row)), pa.array(term.view(np.int64))], ["query", "term"])
 
     return queries.select("doc_id", "text").mapInArrow(run, "query long, term long")
 
@@ -85,46 +88,68 @@ class Shard:
     def __init__(self, row: dict[str, bytes], mean_length: float):
         kinds = (np.uint64, np.int32, np.int32, np.int32, np.int64, np.int64)
         self.terms, self.first, self.doc, count, length, self.ids = (np.frombuffer(row[f], k) for f, k in zip(FIELDS, kinds))
-        self.share = count * (K1 + 1) / (count + K1 * (1 - B + B * length[self.doc] / mean_length)) if len(count) else np.zeros(0)
+        if not len(self.terms):
+            return
+        self.share = count * (K1 + 1) / (count + K1 * (1 - B + B * length[self.doc] / mean_length))
         # Postings of one term in one block of documents, with the largest share among them.
-        new = np.append(True, np.diff(self.doc // BLOCK) != 0)[:len(self.doc)]
+        new = np.append(True, np.diff(self.doc // BLOCK) != 0)
         new[self.first[:-1]] = True
-        self.cut = np.append(np.flatnonzero(new), len(self.doc))
-        self.block = self.doc[self.cut[:-1]] // BLOCK
-        self.best = np.maximum.reduceat(self.share, self.cut[:-1]) if len(self.share) else self.share
-        self.of_term = np.searchsorted(self.cut, self.first)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """Scores and negative ids of the best k documents; equal scores go to the smaller id."""
+        cut = np.flatnonzero(new)
+        self.block = self.doc[cut] // BLOCK
+        self.best = np.maximum.reduceat(self.share, cut)
+        self.of_term = np.searchsorted(np.append(cut, len(self.doc)), self.first)
+        self.peak = np.maximum.reduceat(self.share, self.first[:-1])
+        # The same postings by document.
+        order = np.argsort(self.doc, kind="stable")
+        self.own_term = np.repeat(np.arange(len(self.terms)), np.diff(self.first))[order]
+        self.own_share = self.share[order]
+        self.own_first = np.searchsorted(self.doc[order], np.arange(len(self.ids) + 1))
+        self.weight = np.zeros(len(self.terms))  # of the present query's terms
+
+    def _scores(self, docs: np.ndarray) -> np.ndarray:
+        size = (self.own_first[1:] - self.own_first[:-1])[docs]
+        at = ragged(self.own_first[docs], size)
+        return np.bincount(np.repeat(np.arange(len(docs)), size), self.own_share[at] * self.weight[self.own_term[at]], len(docs))
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, threshold: float = 0.0) -> list[tuple[float, int]]:
+        """Negative scores and ids of the best ``k`` documents whose score is ``threshold`` or more; equal ones by id."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         hit = self.terms[at] == terms
         at, weights = at[hit], weights[hit]
-        if not len(at):
-            return []
-        size = self.of_term[at + 1] - self.of_term[at]
-        part, weight = ragged(self.of_term[at], size), np.repeat(weights, size)
-        bounds = np.bincount(self.block[part], self.best[part] * weight)
-        top = np.partition(bounds, max(len(bounds) - 2, 0))[max(len(bounds) - 2, 0)]
-        scores, threshold = np.zeros(0), 0.0
-        for reach in (bounds >= top, None):
-            if reach is None:  # a little slack, as sums in another order round differently
-                reach = (bounds > 0) & (bounds >= threshold * (1 - 1e-12))
-            own = reach[self.block[part]]
-            size = np.diff(self.cut)[part[own]]
-            posting = ragged(self.cut[part[own]], size)
-            scores = np.bincount(self.doc[posting], self.share[posting] * np.repeat(weight[own], size))
-            if (scores > 0).sum() >= k:
-                threshold = np.partition(scores, len(scores) - k)[len(scores) - k]
-        found = np.flatnonzero((scores > 0) & (scores >= threshold))
-        return sorted(((float(scores[d]), -int(self.ids[d])) for d in found), reverse=True)[:k]
+        most = self.peak[at] * weights
+        order = np.argsort(-most)
+        at, weights, most = at[order], weights[order], most[order]
+        size = self.first[at + 1] - self.first[at]
+        self.weight[at] = weights
+        if not threshold and len(at):
+            strongest = int(np.searchsorted(np.cumsum(size), SEEDS)) + 1
+            scores = self._scores(np.unique(self.doc[ragged(self.first[at[:strongest]], size[:strongest])]))
+            if len(scores) >= k:
+                threshold = float(np.partition(scores, len(scores) - k)[len(scores) - k])
+        enough = threshold * (1 - 1e-9)  # a little slack, as sums in another order round differently
+        behind = np.cumsum(most[::-1])[::-1]  # what a term and all weaker ones can add
+        pivot = int((behind >= enough).sum())
+        lists = ragged(self.first[at[:pivot]], size[:pivot])
+        scores = np.bincount(self.doc[lists], self.share[lists] * np.repeat(weights[:pivot], size[:pivot]), len(self.ids))
+        parts = self.of_term[at[pivot:] + 1] - self.of_term[at[pivot:]]
+        part = ragged(self.of_term[at[pivot:]], parts)
+        bounds = np.bincount(self.block[part], self.best[part] * np.repeat(weights[pivot:], parts), len(self.ids) // BLOCK + 1)
+        docs = np.flatnonzero((scores > 0) & (scores + np.repeat(bounds, BLOCK)[:len(scores)] >= enough))
+        scores = self._scores(docs)
+        self.weight[at] = 0
+        if len(scores) > k:
+            threshold = max(threshold, np.partition(scores, len(scores) - k)[len(scores) - k])
+        own = np.flatnonzero(scores >= threshold)
+        return sorted(zip((-scores[own]).tolist(), self.ids[docs[own]].tolist()))[:k]
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """query_id, rank, doc_id and score of the ``k`` best documents for each row of ``queries``.
+    """query_id, rank, doc_id and score of the ``k`` best documents for each id in ``queries``.
 
-    Every distinct word of a query's whole text counts. Both tables have doc_id and text; ids of queries are
-    unique. A query without words, or with none that occurs, has no results. Queries are searched in rounds of bounded
-    size, each against the whole index.
+    Every distinct word of a query's whole text counts. Both tables have doc_id and text. Rows of ``queries`` with one id,
+    NULL included, are one query with the words of all. Equal scores go to the smaller id, NULL first. A query without
+    words, or with none that occurs, has no results. Queries are searched in rounds of bounded size, each against the whole
+    index; a round's answers are written before the next one starts.
     """
     spark = docs.sparkSession
     index = build_index(docs)
@@ -132,15 +157,15 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     mean_length = (total or 1) / (n or 1)
     path = fresh_path(spark, "search_queries")
     idf = F.log(1 + (F.lit(n or 0) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    _query_terms(queries).join(_frequencies(index), "term").select("query", "term", idf.alias("weight")).write.parquet(path)
-    weighted = spark.read.parquet(path)
+    _query_terms(queries).join(_frequencies(index), "term").select("query", "term", idf.alias("weight")).write.parquet(f"{path}/terms")
+    weighted = spark.read.parquet(f"{path}/terms")
     rounds = max(1, math.ceil(weighted.count() / PAIRS))
-    answers = None
     for number in range(rounds):
         own = weighted.where(F.pmod(F.xxhash64("query"), F.lit(rounds)) == number).toArrow()
-        query, term, weight = (own[c].to_numpy() for c in ("query", "term", "weight"))
-        order = np.lexsort((term.view(np.uint64), query))
-        sent = spark.sparkContext.broadcast((query[order], term.view(np.uint64)[order], weight[order]))
+        query, term, weight = own["query"].to_numpy(), own["term"].to_numpy().view(np.uint64), own["weight"].to_numpy()
+        order = np.lexsort((term, query))
+        order = order[np.append(True, (np.diff(query[order]) != 0) | (np.diff(term[order]) != 0))[:len(order)]]
+        sent = spark.sparkContext.broadcast((query[order], term[order], weight[order]))
 
         def run(batches, sent=sent):
             query, term, weight = sent.value
@@ -151,15 +176,19 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                     shard = Shard(row, mean_length)
                     if len(shard.terms):
                         for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                            best[i] = sorted(best[i] + shard.search(term[a:b], weight[a:b], k), reverse=True)[:k]
-            rows = [(int(query[a]), [{"score": s, "other": d} for s, d in x]) for a, x in zip(cuts, best) if x]
+                            found = shard.search(term[a:b], weight[a:b], k, -best[i][-1][0] if len(best[i]) == k else 0.0)
+                            best[i] = sorted(best[i] + found)[:k]
+            rows = [(int(query[a]), [{"less": s, "other": d} for s, d in x]) for a, x in zip(cuts, best) if x]
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in rows], pa.int64()),
-                     pa.array([r[1] for r in rows], pa.list_(pa.struct([("score", pa.float64()), ("other", pa.int64())])))], ["query_id", "top"])
+                     pa.array([r[1] for r in rows], pa.list_(pa.struct([("less", pa.float64()), ("other", pa.int64())])))], ["query_id", "top"])
 
-        part = index.select(*FIELDS).mapInArrow(run, "query_id long, top array<struct<score: double, other: long>>")
-        answers = part if answers is None else answers.unionByName(part)
-    merged = F.slice(F.sort_array(F.flatten(F.collect_list("top")), asc=False), 1, k)
+        index.select(*FIELDS).mapInArrow(run, "query_id long, top array<struct<less: double, other: long>>").write.parquet(f"{path}/round={number}")
+        sent.destroy()
+    answers = spark.read.schema("query_id long, top array<struct<less: double, other: long>>").parquet(*(f"{path}/round={r}" for r in range(rounds)))
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, k)
+    no_id = F.lit(int(NO_ID))
     return answers.groupBy("query_id").agg(merged.alias("top")).select("query_id", F.posexplode("top").alias("place", "hit")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), (-F.col("hit.other")).alias("doc_id"), F.col("hit.score").alias("score"))
+        F.nullif("query_id", no_id).alias("query_id"), (F.col("place") + 1).alias("rank"), F.nullif("hit.other", no_id).alias("doc_id"),
+        (-F.col("hit.less")).alias("score"))

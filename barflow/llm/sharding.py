@@ -11,7 +11,7 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barflow.session import fresh_path
+from barflow.session import fresh_path, read_written
 
 SLOTS = 4096
 
@@ -74,6 +74,28 @@ def read_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{path}/version={version}")
 
 
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """The number of the newest map below ``path``, or None if there is none."""
+    maps = read_written(spark, path)
+    return None if maps is None else maps.agg(F.max("version")).first()[0]
+
+
+def update_map(spark: SparkSession, path: str, sizes: dict[int, int], shards: int, slots: int) -> int:
+    """The version of the map that fits these sizes and shards: the newest one, or the next if slots have to move."""
+    version = latest_version(spark, path)
+    if version is None:
+        write_map(spark, assign(sizes, shards, slots), path, 0)
+        return 0
+    current = {r["virtual_slot"]: r["shard"] for r in read_map(spark, path, version).collect()}
+    if len(current) != slots:
+        raise ValueError(f"the map has {len(current)} slots, not {slots}; their number is fixed")
+    edited = rebalance(current, sizes, shards)
+    if edited == current:
+        return version
+    write_map(spark, edited, path, version + 1)
+    return version + 1
+
+
 def slot_sizes(records: DataFrame) -> dict[int, int]:
     """Bytes in each slot: at most one row per slot reaches the driver."""
     return {r["virtual_slot"]: r["bytes"] for r in records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes")).collect()}
@@ -83,8 +105,9 @@ def shard(docs: DataFrame, shards: int = 8, slots: int = SLOTS, map_path: str |
     """doc_id, size, text_crc32, virtual_slot, shard, and the record's place in its shard (from 0, without gaps).
 
     The size is the text's UTF-8 bytes plus one; a NULL text counts as empty. Reads ``doc_id`` and ``text``;
-    other columns are left out. Rows with a NULL id share one slot; repeated rows lie in one shard. The map is
-    written as version 0 below ``map_path``, by default a new folder in the shared one.
+    other columns are left out. Rows with a NULL id share one slot; repeated rows lie in one shard. Maps are kept in
+    versions below ``map_path``, by default a new folder in the shared one: a later run edits the newest map, moving few
+    slots to even out new sizes or another number of shards, and writes the next version.
     """
     spark = docs.sparkSession
     path, text = fresh_path(spark, "sharding"), F.coalesce("text", F.lit(""))
@@ -92,10 +115,10 @@ def shard(docs: DataFrame, shards: int = 8, slots: int = SLOTS, map_path: str |
                 virtual_slot(slots).alias("virtual_slot"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
     records = spark.read.parquet(path)
     map_path = map_path or fresh_path(spark, "slot_maps")
-    write_map(spark, assign(slot_sizes(records), shards, slots), map_path, 0)
+    version = update_map(spark, map_path, slot_sizes(records), shards, slots)
     # The high bits of a row number are the task that wrote it. Rows are counted within task and shard, then
     # the counts of earlier tasks are added.
-    placed = (records.join(F.broadcast(read_map(spark, map_path, 0)), "virtual_slot")
+    placed = (records.join(F.broadcast(read_map(spark, map_path, version)), "virtual_slot")
               .withColumn("task", F.shiftright("row", 33)))
     earlier = Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("task", "shard").agg(F.count("*").alias("n")).select(

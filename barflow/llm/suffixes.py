@@ -146,14 +146,15 @@ def _open_table(packed: bytes) -> pa.Table:
         return stream.read_all()
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT, characters: bool = False) -> DataFrame:
     """All columns of ``docs`` but ``text``, and n_bytes, kept (the bytes left) and removed (start and end of removed runs).
 
     A byte goes if a string of ``length`` bytes that covers it also starts earlier: in a smaller doc_id, or in
-    the same document at a smaller place. Strings are judged on the input and lie within one document. Needs
-    unique doc_ids; NULL ids count as smaller than all others. NULL texts are empty. Texts shorter than
+    the same document at a smaller place. Strings are judged on the input and lie within one document. Rows with one id
+    are taken in the order of the table, so of equal ones the first stays whole; NULL ids count as smaller than all others. NULL texts are empty. Texts shorter than
     ``length`` stay whole. Columns of ``docs`` with the names of the new ones are replaced.
-    Windows of anchors that occur more than ``frequent`` times are dealt one by one.
+    Windows of anchors that occur more than ``frequent`` times are dealt one by one. With ``characters``, a character goes
+    whole when a removed run cuts it in two, so that what is left is text.
     """
     if length < GRAM + 8:
         raise ValueError(f"length must be at least {GRAM + 8}")
@@ -241,7 +242,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT)
         batch = np.maximum.accumulate(np.where(new, windows // WINDOWS, 0))
         out = []
         for own in np.split(order, np.flatnonzero(np.diff(batch)) + 1):
-            own = own[np.lexsort((start[own], doc[own]))]
+            own = own[np.lexsort((start[own], row[own], block[own], doc[own]))]  # rows may repeat an id
             begin, end, piece = later_windows(data, key[own], start[own], size[own], place[own], anchor[own])
             out.append((begin, end, block[own[piece]], row[own[piece]]))
         begin, end, block, row = (np.concatenate(x) for x in zip(*out))
@@ -269,6 +270,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT)
         change[start + offsets[row]] += 1
         change[end + offsets[row]] -= 1
         stay = np.cumsum(change[:-1], dtype=np.int8) == 0
+        if characters and len(data):
+            own = np.cumsum((data & 0xC0) != 0x80) - 1
+            cut = np.zeros(int(own[-1]) + 1, bool)
+            cut[own[~stay]] = True
+            stay = ~cut[own]
         left, bounds = data[stay].tobytes(), np.concatenate([[0], np.cumsum(stay)])[offsets]
         cuts = np.searchsorted(row, np.arange(len(offsets)))
         runs = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
@@ -281,11 +287,3 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT)
     return with_blocks(docs, sent.where("shard < 0").unionByName(settled), cut_out,
                        schema + ", n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
 
-
-def whole_characters(kept: bytes, removed: list[tuple[int, int]]) -> str:
-    """What is left of a text, without the bytes of characters that the edges of removed runs cut in two."""
-    parts, at, last = [], 0, 0
-    for start, end in removed:
-        parts.append(kept[at:at + start - last])
-        at, last = at + start - last, end
-    return "".join(bytes(part).decode("utf-8", "ignore") for part in [*parts, kept[at:]])

@@ -6,15 +6,18 @@ size; only a single document longer than a slice is held whole. NULL texts count
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 2 << 20
 HASH_BYTES = 1 << 19
+LONG = 256  # bytes from which a span is hashed alone
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -23,6 +26,14 @@ SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 
 
+def release_memory() -> None:
+    """Give memory that is free in this worker back to the system. Workers are kept for later tasks, and others need it meanwhile."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of text, and at least one row."""
     for batch in batches:
@@ -32,6 +43,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+        release_memory()
 
 
 def buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +90,23 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, from prefix sums. Spans are in order of start and of end."""
+    """A 64-bit hash of each span's bytes. Spans are in order of start and of end.
+
+    Short spans are hashed together, from prefix sums. Long ones could be made to collide there, so XXH64 takes them.
+    """
+    out = np.empty(len(starts), np.uint64)
+    size = ends - starts
+    long = np.flatnonzero(size >= LONG)
+    if len(long):
+        raw = memoryview(np.ascontiguousarray(data))
+        out[long] = [xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+        short = np.flatnonzero(size < LONG)
+        out[short] = _short_hashes(data, starts[short], ends[short])
+        return out
+    return _short_hashes(data, starts, ends)
+
+
+def _short_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     out = np.empty(len(starts), np.uint64)
     cuts = [*np.unique(np.searchsorted(starts, np.arange(0, len(data), HASH_BYTES))).tolist(), len(starts)]
     for a, b in zip(cuts, cuts[1:]):

@@ -101,7 +101,8 @@ def learn_insults(labelled: DataFrame) -> list[str]:
     """
     labelled = labelled.select("doc_id", "text", "toxic")
     for side in (F.left, F.right):
-        labelled = labelled.withColumn("side", side(F.col("text"), F.lit(200))).dropDuplicates(["side", "toxic"]).drop("side")
+        row = F.struct("doc_id", "text")
+        labelled = labelled.groupBy(side(F.col("text"), F.lit(200)).alias("side"), "toxic").agg(F.min_by(row, "doc_id").alias("row")).select("row.*", "toxic")
 
     def run(batches):
         toxic, clean = defaultdict(set), Counter()
