@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow import config as C
-from barflow.operators import (cleaning, features, forecasting, forests, indicators, merging, outcomes, payloads,
+from barflow.operators import (cleaning, features, forecasting, forests, histories, indicators, merging, outcomes, payloads,
                                reconciling, reports, requests)
 from barflow.plans import analysis, ingest, retraining
 from barflow.session import fresh_path, work_path
@@ -55,6 +55,16 @@ def history_range(spark: SparkSession, base_dir: str, start: dt.date = C.HISTORY
     return cleaning.history_range(_bars(spark, base_dir), start, as_of or dt.date.today(), symbols)
 
 
+def bar_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each daily bar and the time during which it stood."""
+    return histories.bar_versions(_bars(spark, base_dir))
+
+
+def market_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole market on each day."""
+    return histories.market_days(_indicators(spark, base_dir))
+
+
 # Indicators ---------------------------------------------------------------
 
 def technical_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -359,6 +369,11 @@ def parse_json_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return payloads.parse_json_bars(_daily_docs(spark, base_dir))
 
 
+def adjusted_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every downloaded daily history, adjusted for splits and dividends by the changes that the feed states."""
+    return histories.adjusted_bars(payloads.json_bars(payloads.with_json_checks(_daily_docs(spark, base_dir)), change=True))
+
+
 def text_payload_rejects(spark: SparkSession, base_dir: str, reject_404: bool = False) -> DataFrame:
     docs = _weekly_docs(spark, base_dir)
     return payloads.text_payload_rejects(docs, payloads.text_lines(docs, reject_404), reject_404)
