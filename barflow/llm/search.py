@@ -24,7 +24,8 @@ from barflow.session import fresh_path, ship_package
 K1, B = 1.2, 0.75
 BLOCK = 64  # documents whose scores share a bound
 PAIRS = 2_000_000  # terms of queries, counted for each query, that a round of searching sends to all tasks
-SEEDS = 512  # postings of a query's strongest terms that set its first threshold
+SEEDS = 64  # postings of a query's strongest terms that set its first threshold
+SLACK = 1 - 1e-9  # sums in another order round differently
 NO_ID = np.iinfo(np.int64).min  # stands for a NULL id
 FIELDS = ("terms", "first", "doc", "share", "length", "ids")
 
@@ -111,6 +112,11 @@ class Shard:
         at = ragged(self.own_first[docs], size)
         return np.bincount(np.repeat(np.arange(len(docs)), size), self.own_share[at] * self.weight[self.own_term[at]], len(docs))
 
+    def _sums(self, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        size = self.first[at + 1] - self.first[at]
+        lists = ragged(self.first[at], size)
+        return np.bincount(self.doc[lists], self.share[lists] * np.repeat(weights, size), len(self.ids))
+
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int, threshold: float = 0.0) -> list[tuple[float, int]]:
         """Negative scores and ids of the best ``k`` documents whose score is ``threshold`` or more; equal ones by id."""
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
@@ -126,15 +132,21 @@ class Shard:
             scores = self._scores(np.unique(self.doc[ragged(self.first[at[:strongest]], size[:strongest])]))
             if len(scores) >= k:
                 threshold = float(np.partition(scores, len(scores) - k)[len(scores) - k])
-        enough = threshold * (1 - 1e-9)  # a little slack, as sums in another order round differently
         behind = np.cumsum(most[::-1])[::-1]  # what a term and all weaker ones can add
-        pivot = int((behind >= enough).sum())
-        lists = ragged(self.first[at[:pivot]], size[:pivot])
-        scores = np.bincount(self.doc[lists], self.share[lists] * np.repeat(weights[:pivot], size[:pivot]), len(self.ids))
+        pivot = int((behind >= threshold * SLACK).sum())
+        scores = self._sums(at[:pivot], weights[:pivot])
+        if pivot < len(at) and len(scores) > 2 * k:
+            best = self._scores(np.argpartition(scores, len(scores) - 2 * k)[-2 * k:])
+            threshold = max(threshold, float(np.partition(best, k)[k]))
         parts = self.of_term[at[pivot:] + 1] - self.of_term[at[pivot:]]
         part = ragged(self.of_term[at[pivot:]], parts)
         bounds = np.bincount(self.block[part], self.best[part] * np.repeat(weights[pivot:], parts), len(self.ids) // BLOCK + 1)
-        docs = np.flatnonzero((scores > 0) & (scores + np.repeat(bounds, BLOCK)[:len(scores)] >= enough))
+        docs = np.flatnonzero((scores > 0) & (scores + np.repeat(bounds, BLOCK)[:len(scores)] >= threshold * SLACK))
+        if len(docs) * len(self.doc) > size[pivot:].sum() * len(self.ids):  # the other postings are fewer than those of these documents
+            scores = scores + self._sums(at[pivot:], weights[pivot:])
+            if len(docs) > k:
+                threshold = max(threshold, float(np.partition(scores[docs], len(docs) - k)[len(docs) - k]) * SLACK)
+            docs = docs[scores[docs] >= threshold * SLACK]
         scores = self._scores(docs)
         self.weight[at] = 0
         if len(scores) > k:
