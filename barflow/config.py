@@ -24,6 +24,9 @@ LOOK_BACK_MAX = 1825
 # Console entry point's fixed look-back.
 CONSOLE_LOOK_BACK = 365
 
+# Look-backs compared when one is to be chosen: the form's least, the sample builder's default and the form's preset.
+LOOK_BACK_CANDIDATES = (LOOK_BACK_MIN, LOOK_BACK, FORM_LOOK_BACK)
+
 # Share of samples used for training, taken from the start of the series.
 TRAIN_FRACTION = 0.8
 

@@ -346,6 +346,11 @@ def model_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.model_accuracy(spark, _requests(spark, base_dir), _bars(spark, base_dir))
 
 
+def choose_look_back(spark: SparkSession, base_dir: str, candidates=C.LOOK_BACK_CANDIDATES) -> DataFrame:
+    """Which look-back to enter for each symbol, judged before the held-out samples."""
+    return analysis.choose_look_back(spark, _bars(spark, base_dir), candidates)
+
+
 def console_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.console_forecast(spark, _requests(spark, base_dir), _bars(spark, base_dir))
 
@@ -443,3 +448,9 @@ def stream_technical_indicators(spark: SparkSession, base_dir: str, out_dir: str
     """Indicators kept current over a stream of landed daily bars."""
     out = out_dir or _own_dir(spark, "streams", "technical_indicators", base_dir)
     return streams.indicators_stream(spark, read_stream(spark, base_dir, "daily_bars", max_files), out)
+
+
+def stream_answer_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files: int = 1) -> DataFrame:
+    """Analysis requests answered from stored forests as they arrive; resumes from its checkpoint below ``out_dir``."""
+    out = out_dir or _own_dir(spark, "streams", "answer_requests", base_dir)
+    return streams.answer_stream(spark, read_stream(spark, base_dir, "quote_requests", max_files), _nodes(spark, base_dir), _bars(spark, base_dir), out)

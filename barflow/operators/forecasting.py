@@ -82,14 +82,28 @@ def _score_kernel(fraction: float):
     return apply
 
 
-def scored_samples(nodes: DataFrame, series: DataFrame, fraction: float = C.TRAIN_FRACTION) -> DataFrame:
+def scored_samples(nodes: DataFrame, series: DataFrame, fraction: float = C.TRAIN_FRACTION, ends: DataFrame | None = None) -> DataFrame:
     """Every model's predictions on all look-back samples of its own symbol,
-    plus the close of the row before each label (for the naive benchmark)."""
+    plus the close of the row before each label (for the naive benchmark).
+
+    With ``ends`` (symbol, look_back, last_seq), samples after that row are neither scored nor counted in the split.
+    """
     stats = _scaled_stats(series).select("symbol", "seq", "date", "close", "scaled", "lo", "hi")
     paired = models_of(nodes).join(stats, "symbol")
+    if ends is not None:
+        paired = paired.join(ends, ["symbol", "look_back"]).where("seq <= last_seq").drop("last_seq")
     return _cogroup(paired, nodes, _score_kernel(fraction), SCORED)
 
 
+def errors_by_split(scored: DataFrame) -> DataFrame:
+    """Samples of each model before and after the split, and the mean errors of its predictions and of the naive forecast after it."""
+    test, label = F.col("split") == "test", F.col("label_price")
+    return scored.groupBy("model_id").agg(
+        F.count_if(~test).alias("n_train"), F.count_if(test).alias("n_test"),
+        F.avg(F.when(test, F.abs(F.col("prediction_price") - label))).alias("mae"),
+        F.avg(F.when(test, F.abs(F.col("prev_close") - label))).alias("naive_mae"))
+
+
 def score_samples(nodes: DataFrame, series: DataFrame) -> DataFrame:
     return scored_samples(nodes, series).drop("prev_close")
 

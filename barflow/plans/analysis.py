@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow import config as C
@@ -86,16 +86,32 @@ def model_accuracy(spark: SparkSession, quote_requests: DataFrame, bars: DataFra
     valid = requests.validate_requests(quote_requests).where("valid")
     ok = requests.series_status(valid, bars, series).where("status = 'ok'").select("symbol", "look_back").distinct()
     nodes = _materialize_nodes(spark, forests.fit_forests(features.with_scaled(series), ok, trees, seed))
-    scored = forecasting.scored_samples(nodes, series)
-    test, label = F.col("split") == "test", F.col("label_price")
-    errors = scored.groupBy("model_id").agg(
-        F.count_if(~test).alias("n_train"), F.count_if(test).alias("n_test"),
-        F.avg(F.when(test, F.abs(F.col("prediction_price") - label))).alias("mae"),
-        F.avg(F.when(test, F.abs(F.col("prev_close") - label))).alias("naive_mae"))
+    errors = forecasting.errors_by_split(forecasting.scored_samples(nodes, series))
     return errors.join(forecasting.models_of(nodes), "model_id").select(
         "symbol", "look_back", "n_train", "n_test", "mae", "naive_mae")
 
 
+def choose_look_back(spark: SparkSession, bars: DataFrame, candidates=C.LOOK_BACK_CANDIDATES, trees: int = C.TREES,
+                     seed: int = C.SEED) -> DataFrame:
+    """The candidate look-backs of every symbol with their errors, and which one gains most on the naive forecast.
+
+    The held-out samples at a series' end stay out of the choice: the training samples alone are split again, forests are
+    fitted on the earlier part and scored on the later one. Candidates that leave fewer than two training samples are
+    absent. Of equal gains the shortest look-back is chosen.
+    """
+    series = clean_bars(bars)
+    sizes = features.close_range(series).select("symbol", "n", F.explode(F.array_distinct(F.array(*[F.lit(int(c)) for c in candidates]))).alias("look_back"))
+    training = F.floor((F.col("n") - F.col("look_back")) * F.lit(C.TRAIN_FRACTION)).cast("int")
+    keys = (sizes.withColumn("m", training).where("m >= 2")
+            .select("symbol", "look_back", (F.col("look_back") + F.col("m")).alias("last_seq")))
+    nodes = _materialize_nodes(spark, forests.fit_forests(features.with_scaled(series), keys, trees, seed))
+    errors = forecasting.errors_by_split(forecasting.scored_samples(nodes, series, ends=keys))
+    best = Window.partitionBy("symbol").orderBy(F.asc_nulls_last(F.col("mae") - F.col("naive_mae")), "look_back")
+    return errors.join(forecasting.models_of(nodes), "model_id").select(
+        "symbol", "look_back", F.col("n_train").alias("n_fit"), F.col("n_test").alias("n_valid"), "mae", "naive_mae",
+        (F.row_number().over(best) == 1).alias("chosen"))
+
+
 def console_forecast(spark: SparkSession, quote_requests: DataFrame, bars: DataFrame,
                      look_back: int = C.CONSOLE_LOOK_BACK, trees: int = C.TREES, seed: int = C.SEED) -> DataFrame:
     """Four forecast lines per request whose code, exactly as typed, names a

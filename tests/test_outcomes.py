@@ -63,3 +63,21 @@ def test_fresh_forests_beat_the_naive_forecast_on_a_cycle(spark):
     rows = analysis.model_accuracy(spark, asked, _bars(spark, [10.0, 14.0, 11.0, 17.0, 12.0] * 40), trees=5).collect()
     assert [(r.symbol, r.look_back, r.n_train, r.n_test) for r in rows] == [("000001", 30, 136, 34)]
     assert rows[0].mae < rows[0].naive_mae / 10
+
+
+def test_the_look_back_is_chosen_before_the_held_out_samples(spark):
+    """Closes repeat a cycle, except in the held-out tail, which must not matter."""
+    cycle = [10.0, 14.0, 11.0, 17.0, 12.0] * 20
+    run = lambda tail: analysis.choose_look_back(spark, _bars(spark, cycle[:85] + tail).unionByName(_bars(spark, [1.0, 2.0, 4.0], "B")), (5, 1, 5, 98), trees=5)
+    rows = sorted(run(cycle[85:]).collect())
+    # B has two samples with a look-back of 1, of which one trains: too few. 98 leaves the long series two samples, too.
+    assert [(r.symbol, r.look_back, r.n_fit, r.n_valid) for r in rows] == [("000001", 1, 63, 16), ("000001", 5, 60, 16)]
+    assert sum(r.chosen for r in rows) == 1
+    assert min(rows, key=lambda r: (r.mae - r.naive_mae, r.look_back)).chosen
+    for r in rows:
+        ahead = range(r.look_back + r.n_fit, r.look_back + r.n_fit + r.n_valid)
+        assert r.naive_mae == pytest.approx(sum(abs(cycle[i] - cycle[i - 1]) for i in ahead) / r.n_valid)
+        assert r.mae < r.naive_mae / 10
+    # Other prices within the same range on held-out days change nothing.
+    assert_same_rows(run([13.0] * 15), rows, key=[0, 1])
+    assert analysis.choose_look_back(spark, _bars(spark, [1.0]).limit(0)).count() == 0

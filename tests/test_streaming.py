@@ -9,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barflow import jobs
+from barflow.operators import requests
+from barflow.schemas import DAILY_BARS, DAILY_PAYLOADS, QUOTE_REQUESTS, WEEKLY_PAYLOADS
 from barflow.streaming import jobs as streams
-from barflow.schemas import DAILY_BARS, DAILY_PAYLOADS, WEEKLY_PAYLOADS
 from tests.helpers import assert_same_rows
 
 
@@ -81,3 +82,32 @@ def test_registered_streams_restart_cleanly(spark, small_dir, tmp_path, job):
     out = str(tmp_path / "s")
     first = job(spark, small_dir, out_dir=out).count()
     assert job(spark, small_dir, out_dir=out).count() == first > 0
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
+def test_requests_are_answered_from_stored_forests(spark, request, tmp_path, which):
+    base = request.getfixturevalue(which)
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    asked, nodes, bars = jobs._requests(spark, base), jobs._nodes(spark, base), jobs._bars(spark, base)
+    models = {}
+    for r in nodes.select("symbol", "look_back", "trained_at", "model_id").distinct().collect():
+        models[r.symbol, r.look_back] = max(models.get((r.symbol, r.look_back), (r.trained_at, r.model_id)), (r.trained_at, r.model_id))
+    # Some requests for stored forests, made up for this test, so that every kind of status occurs.
+    extra = [(10**9 + i, f" {s} ", str(n), None) for i, (s, n) in enumerate(sorted(models))]
+    asked = asked.unionByName(spark.createDataFrame(extra, QUOTE_REQUESTS))
+    _land_in_parts(asked, land, 3, ["request_id"])
+    got = streams.answer_stream(spark, _stream(spark, land, QUOTE_REQUESTS), nodes, bars, out)
+    reports = {r.model_id: tuple(r)[3:] for r in jobs.forecast_report(spark, base).collect()}
+    checked = requests.validate_requests(asked)
+    status = {r.request_id: r.status for r in requests.series_status(checked.where("valid"), bars, jobs._series(spark, base)).collect()}
+    want = []
+    for r in checked.collect():
+        state, model = r.reason or status[r.request_id], None
+        if state == "ok":
+            model = models.get((r.symbol, r.look_back), (None, None))[1]
+            state = "no_forest" if model is None else "ok"
+        want.append((r.request_id, state, model, *(reports[model] if model is not None else (None,) * 6)))
+    assert {"ok", "no_forest"} <= {w[1] for w in want}
+    assert_same_rows(got, want, key=[0])
+    _replay_last_batch(out + "/checkpoint")
+    assert_same_rows(streams.answer_stream(spark, _stream(spark, land, QUOTE_REQUESTS), nodes, bars, out), want, key=[0])
