@@ -22,6 +22,8 @@ from barflow.session import ship_package
 # The split pattern of the encoding, for the library that encodes single words.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+KNOWN = 1 << 20  # words whose ids a shard remembers
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Tokens and their ids from a file with a base64 token and its id on each line."""
@@ -49,11 +51,12 @@ def _distinct(batch) -> tuple[np.ndarray, ...]:
     return data, offsets, starts, ends, keys, first, which
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, remembered: int = KNOWN) -> DataFrame:
     """doc_id, n_tokens and ids (little-endian 32-bit integers) of every text.
 
     Reads ``doc_id`` and ``text``; other columns are left out. A NULL or empty text has no ids. Strings of
     special tokens are ordinary text. Repeated rows are encoded as often as they occur.
+    A shard that owns more than ``remembered`` words forgets them and starts again, so its memory does not grow with the table.
     """
     ranks = read_ranks(ranks_path)
 
@@ -65,7 +68,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def answer(questions):
         import tiktoken
 
-        one, known, out = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), {}, []
+        one, known = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), {}
         for question in questions:
             lengths, raw = _unpack(question)
             ends, coded = np.cumsum(lengths).tolist(), []
@@ -73,10 +76,11 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
                 word = raw[a:b]
                 ids = known.get(word)
                 if ids is None:
+                    if len(known) >= remembered:
+                        known.clear()
                     ids = known[word] = np.array(one.encode_ordinary(word.decode()), "<u4").tobytes()
                 coded.append(ids)
-            out.append(_pack(np.fromiter(map(len, coded), np.int64, len(coded)) // 4, b"".join(coded)))
-        return out
+            yield _pack(np.fromiter(map(len, coded), np.int64, len(coded)) // 4, b"".join(coded))
 
     def use(_, block, answers):
         _, offsets, starts, _, keys, _, which = _distinct(block)

@@ -11,7 +11,8 @@ result of other steps first. A block whose answers do not line up raises an erro
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +42,15 @@ def _numbered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[i
         yield (task << 32) + i, batch
 
 
-def consult(docs: DataFrame, ask: Ask, answer: Callable[..., Iterator[pa.RecordBatch]],
+def consult(docs: DataFrame, ask: Ask, answer: Callable[..., Iterable[bytes]],
             use: Callable[[int, pa.Table, list[bytes]], Iterator[pa.RecordBatch]], schema: str,
             shards: int, table: DataFrame | None = None, limit: int = BLOCK_BYTES) -> DataFrame:
     """Apply ``use`` to every block of ``docs`` and the answers to its questions.
 
     ``ask(block)`` gives the block's sorted distinct keys and a function that packs keys a to b as bytes.
     ``answer(packed questions, rows of the table)`` gives one packed answer per question; the table has a
-    column ``shard``. ``use(number, block, answers)`` gets the answers in key order. Blocks hold about ``limit`` bytes.
+    column ``shard``. Without a table the questions of a shard come one by one, so an ``answer`` that yields
+    as it reads holds no more than one of them. ``use(number, block, answers)`` gets the answers in key order. Blocks hold about ``limit`` bytes.
     """
     ship_package(docs.sparkSession)
 
@@ -61,20 +63,35 @@ def consult(docs: DataFrame, ask: Ask, answer: Callable[..., Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
                 zip(*rows) if rows else ((), (), ()), (pa.int32(), pa.int64(), pa.binary()))], ["shard", "block", "packed"])
 
-    def answering(questions: pa.Table, rows: pa.Table | None = None) -> pa.Table:
+    def answering(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Answers of one shard, each sent off before the next question is read."""
+        release_memory()
+        waiting: deque[tuple[int, int]] = deque()
+
+        def asked() -> Iterator[bytes]:
+            for batch in batches:
+                for shard, block, packed in zip(*(batch.column(c) for c in ("shard", "block", "packed"))):
+                    waiting.append((shard.as_py(), block.as_py()))
+                    yield packed.as_py()
+
+        for packed in answer(asked()):
+            shard, block = waiting.popleft()
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([block], pa.int64()), pa.array([packed], pa.binary())],
+                                             ["shard", "block", "packed"])
+
+    def answering_from(questions: pa.Table, rows: pa.Table) -> pa.Table:
         if not questions.num_rows:
             return questions
         release_memory()
-        packed = answer(questions["packed"].to_pylist(), *([] if rows is None else [rows]))
+        packed = list(answer(questions["packed"].to_pylist(), rows))
         return pa.table([questions["shard"], questions["block"], pa.array(packed, pa.binary())], ["shard", "block", "packed"])
 
     questions = docs.mapInArrow(asking, "shard int, block long, packed binary")
     kind = "shard int, block long, packed binary"
     if table is None:
-        answers = questions.groupBy("shard").applyInArrow(lambda q: answering(q), kind)
+        answers = questions.groupBy("shard").applyInArrow(answering, kind)
     else:
-        answers = questions.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(
-            lambda q, rows: answering(q, rows), kind)
+        answers = questions.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answering_from, kind)
     return with_blocks(docs, answers, use, schema, limit)
 
 
