@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow import config as C
-from barflow.functions.ema import ema_kernel
-from barflow.operators.cleaning import restrict_symbols
+from barflow.functions.ema import ema_kernel, resume_kernel
+from barflow.operators.cleaning import SERIES_COLUMNS, SERIES_ORDER, restrict_symbols
 from barflow.session import ship_package
 
 
@@ -91,6 +91,33 @@ def technical_indicators(series: DataFrame) -> DataFrame:
     return with_emas(native, keep=("macd", "signal")).select(*INDICATOR_COLUMNS)
 
 
+# What the indicators add to a bar, and the recursive averages from which a series goes on.
+STATE_COLUMNS = ("seq", "ma5", "ma20", "macd", "signal", "rsi", "ema12", "ema26")
+
+
+def revised_indicators(bars: DataFrame) -> DataFrame:
+    """Indicators of the rows that new bars change, with ``ema12`` and ``ema26``.
+
+    ``bars`` holds all distinct complete bars of the symbols concerned, and in
+    ``stored`` the STATE_COLUMNS last computed for each of them, NULL for a new
+    bar. A new bar changes its own row and every later one of its symbol. Row
+    windows see the rows just before the first changed one, and the recursive
+    averages go on from its predecessor's, so the values equal those of
+    ``technical_indicators`` over the whole series.
+    """
+    ship_package(bars.sparkSession)
+    order = by_symbol().orderBy(*SERIES_ORDER)
+    new = F.col("stored").isNull()
+    near = (bars.withColumn("changed", F.max(new).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("_near", F.max(new).over(order.rowsBetween(Window.unboundedPreceding, C.MA_LONG)))
+            .withColumn("seq", F.row_number().over(order)).where("_near")
+            .select(*SERIES_COLUMNS, "changed", "stored.ema12", "stored.ema26", "stored.signal"))
+    native = with_rsi(with_moving_averages(near))
+    fields = [f for f in native.schema.fields if f.name != "changed"] + [T.StructField("macd", T.DoubleType())]
+    kernel = resume_kernel(C.EMA_FAST, C.EMA_SLOW, C.EMA_SIGNAL)
+    return native.groupBy("symbol").applyInPandas(kernel, T.StructType(fields)).select(*INDICATOR_COLUMNS, "ema12", "ema26")
+
+
 def moving_averages(series: DataFrame) -> DataFrame:
     return with_moving_averages(series).select("symbol", "seq", "date", "close", "ma5", "ma20")
 

@@ -1,6 +1,7 @@
 """Streams: several batches, late and corrected bars, restarts and replays
 give the same final tables as the batch jobs."""
 
+import datetime as dt
 import glob
 import os
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from barflow import jobs
 from barflow.operators import requests
+from barflow.operators.cleaning import clean_bars
+from barflow.operators.indicators import technical_indicators
 from barflow.schemas import DAILY_BARS, DAILY_PAYLOADS, QUOTE_REQUESTS, WEEKLY_PAYLOADS
 from barflow.streaming import jobs as streams
 from tests.helpers import assert_same_rows
@@ -69,14 +72,34 @@ def test_indicator_stream_revises_after_late_bars(spark, odd_dir, tmp_path):
     bars = jobs._bars(spark, odd_dir)
     # Land newest fetches first, so that older dates and corrections arrive late.
     _land_in_parts(bars, land, 5, [F.col("fetched_at").desc(), "fetch_id", "src_pos"])
-    got = streams.indicators_stream(spark, _stream(spark, land, DAILY_BARS), out, buckets=8)
+    got = streams.indicators_stream(spark, _stream(spark, land, DAILY_BARS), out, full_every=2)
     want = jobs.technical_indicators(spark, odd_dir)
     assert_same_rows(got, want, rel=1e-9, abs_=1e-9, key=[0, 1])
     _replay_last_batch(out + "/checkpoint")
-    again = streams.indicators_stream(spark, _stream(spark, land, DAILY_BARS), out, buckets=8)
+    again = streams.indicators_stream(spark, _stream(spark, land, DAILY_BARS), out, full_every=2)
     assert_same_rows(again, want, rel=1e-9, abs_=1e-9, key=[0, 1])
 
 
+def test_indicator_stream_writes_only_changed_rows(spark, tmp_path):
+    """Prices made up for this test: batch 1 appends a bar to A, repeats one of B and corrects one of C."""
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    day = dt.date(2024, 1, 1)
+
+    def bar(symbol, i, close, fetch):
+        return (symbol, day + dt.timedelta(i), close, close, close, close, 1.0, 1.0, "1", fetch, dt.datetime(2025, 1, fetch), i)
+
+    first = [bar(s, i, 10.0 + (i * 7 % 5), 1) for s in "ABC" for i in range(40)]
+    second = [bar("A", 40, 13.5, 2), bar("B", 7, 10.0 + (7 * 7 % 5), 2), bar("C", 30, 99.0, 2)]
+    for rows in (first, second):
+        spark.createDataFrame(rows, DAILY_BARS).coalesce(1).write.mode("append").parquet(land)
+        got = streams.indicators_stream(spark, _stream(spark, land, DAILY_BARS), out)
+    bars = spark.createDataFrame(first + second, DAILY_BARS)
+    assert_same_rows(got, technical_indicators(clean_bars(bars)), rel=0, abs_=0, key=[0, 1])
+    revised = spark.read.parquet(out + "/revisions").where("batch_id = 1").groupBy("symbol").agg(F.min("seq"), F.count("*"))
+    # C's correction sorts after the older version of its day, so 1 new row and the 9 after it change.
+    assert sorted(map(tuple, revised.collect())) == [("A", 41, 1), ("C", 32, 10)]
+
+
 @pytest.mark.parametrize("job", [jobs.stream_ingest_daily_payloads, jobs.stream_technical_indicators])
 def test_registered_streams_restart_cleanly(spark, small_dir, tmp_path, job):
     out = str(tmp_path / "s")
