@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow import jobs
-from barflow.functions.trees import fit_forest, fit_tree, forest_from_nodes, predict
+from barflow.functions.trees import bootstrap_counts, fit_forest, fit_tree, forest_from_nodes, grow_tree, grow_trees, predict, windows
 from barflow.operators import features, forecasting, forests
 from barflow.operators.cleaning import clean_bars
 from barflow.plans import analysis
@@ -66,6 +66,29 @@ def test_exact_tree_matches_brute_force(seed):
     assert np.allclose(predict(tree, probe), [_brute_predict(brute, r) for r in probe])
 
 
+def test_equal_splits_take_the_lowest_feature_whatever_else_the_tree_holds():
+    """Small labels beside large ones: sums over many rows must not blur which splits are equal."""
+    rng = np.random.default_rng(5)
+    z = np.abs(np.cumsum(rng.normal(size=300))) ** 3
+    x, y = windows(z / z.max(), 8)
+    f, thr, left, right, value = fit_tree(x, y, rng, bootstrap=False)
+
+    def same(node, want):
+        if want[0] == "leaf":
+            return f[node] < 0 and value[node] == pytest.approx(want[1])
+        return (f[node], thr[node]) == want[1:3] and same(left[node], want[3]) and same(right[node], want[4])
+
+    assert same(0, _brute(x, y))
+
+
+def test_trees_grown_together_are_those_grown_alone():
+    rng = np.random.default_rng(8)
+    x, y = np.round(rng.random((120, 6)), 1), np.round(rng.random(120), 1)
+    draws = [bootstrap_counts(120, rng) for _ in range(4)]
+    for together, counts in zip(grow_trees(x, y, draws), draws):
+        assert all(np.array_equal(a, b) for a, b in zip(together, grow_tree(x, y, counts)))
+
+
 def test_forest_is_deterministic_and_bounded():
     rng = np.random.default_rng(3)
     x, y = rng.random((50, 4)), rng.random(50)
