@@ -243,6 +243,16 @@ def test_repeated_words_read_unlike_trusted_text(spark):
     assert all(accepted[i] for i in range(200)) and not accepted[200]
 
 
+def test_every_trusted_text_teaches_however_many_there_are(spark):
+    """Made-up words."""
+    rng = random.Random(9)
+    rows = [(i, " ".join("".join(rng.choices("aeioulnrst", k=rng.randint(2, 8))) for _ in range(60)), "en") for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
+    few, many = ({r.doc_id: (r.perplexity, r.accepted) for r in quality.trusted_text_classifier(docs, labels, sent_ids=n).collect()} for n in (1000, 5))
+    assert len(few) == 80 and few == many
+
+
 def test_rules_count_and_odd_texts_go(spark):
     rng = random.Random(3)
     clean = [" ".join("".join(rng.choices(["ta", "ri", "no", "ke"], k=rng.randrange(1, 4))) for _ in range(90)) for _ in range(60)]
