@@ -167,6 +167,26 @@ def test_search_is_exact_and_ties_go_to_small_ids(spark):
     assert sorted((r.query_id, r.rank, r.doc_id) for r in got) == [(2, 1, 2), (2, 2, 3), (5, 1, 5)]
 
 
+def test_search_scores_few_documents_in_full(spark, monkeypatch):
+    rng = random.Random(3)
+    common, rows = [f"c{i}" for i in range(60)], []
+    for i in range(2000):
+        rows.append((i, " ".join(rng.choices(common, k=40) + [f"r{rng.randrange(400)}"])))
+    index = search.build_index(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert len(index) == 1
+    scored, score = [], search.Shard._scores
+    monkeypatch.setattr(search.Shard, "_scores", lambda self, docs: (scored.append(len(docs)), score(self, docs))[1])
+    shard = search.Shard(index[0].asDict(), 41.0)
+    for first in range(0, len(shard.terms), 40):
+        terms = shard.terms[first:first + 40]
+        best = shard.search(terms, np.linspace(0.1, 3, len(terms)), 10)
+        shard.weight[first:first + 40] = np.linspace(0.1, 3, len(terms))
+        every = score(shard, np.arange(2000))
+        shard.weight[:] = 0
+        assert best == sorted((-s, i) for i, s in enumerate(every.tolist()) if s > 0)[:10]
+    assert max(scored) < 100  # the best ten, those that tie with them, and a few that start the threshold
+
+
 def test_search_matches_plain_scores_over_many_blocks(spark, monkeypatch):
     rng = random.Random(12)
     vocabulary = [f"w{int(rng.paretovariate(0.6)) % 900}" for _ in range(3000)]
