@@ -6,10 +6,13 @@ import json
 import math
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barflow import jobs
+from barflow.functions import trees
 from barflow.operators import features, forecasting, reports
 from barflow.operators.cleaning import clean_bars
 from barflow.plans import analysis
@@ -93,6 +96,15 @@ def test_forecast_series_has_actual_point(spark, worked):
     assert [(r.step, r.date, r.price) for r in actual] == [(0, D(2024, 1, 7), 20.0)]
 
 
+def test_one_window_walks_trees_like_many(odd_dir):
+    nodes = pd.read_parquet(f"{odd_dir}/forest_nodes.parquet")
+    rng = np.random.default_rng(4)
+    for _, own in list(nodes.groupby("model_id"))[:30]:
+        forest, seed = trees.forest_from_nodes(own), rng.random(int(own["look_back"].iloc[0]))
+        seed[rng.random(len(seed)) < 0.02] = np.nan
+        np.testing.assert_array_equal(trees.rollout(forest, seed, 40), trees.rollouts(forest, seed[None, :], 40)[0])
+
+
 def test_short_series_gives_no_forecast(spark):
     series = clean_bars(_bars(spark, [1, 2]))
     assert forecasting.forecast_paths(_fixed_forest(spark), series).count() == 0
