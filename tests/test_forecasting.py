@@ -96,6 +96,20 @@ def test_forecast_series_has_actual_point(spark, worked):
     assert [(r.step, r.date, r.price) for r in actual] == [(0, D(2024, 1, 7), 20.0)]
 
 
+def test_forecast_series_rolls_each_forest_forward_once(spark, worked):
+    series, nodes = clean_bars(_bars(spark, [1.0, 2.0, 3.0, 4.0, 5.0])), _fixed_forest(spark)
+    rolled = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rolled.add(batch.num_rows)
+            yield batch
+
+    paths = forecasting.forecast_paths(nodes, series, steps=10)
+    rows = forecasting.forecast_series(paths.mapInArrow(counted, paths.schema), features.latest_bar(series)).collect()
+    assert len(rows) == 11 and rolled.value == 10
+
+
 def test_one_window_walks_trees_like_many(odd_dir):
     nodes = pd.read_parquet(f"{odd_dir}/forest_nodes.parquet")
     rng = np.random.default_rng(4)
