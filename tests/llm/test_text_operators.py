@@ -263,6 +263,16 @@ def test_repeated_words_read_unlike_trusted_text(spark):
     assert all(accepted[i] for i in range(200)) and not accepted[200]
 
 
+def test_all_trusted_texts_teach_models_and_set_thresholds(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"plain words number {i} and more", "en") for i in range(40)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 30), 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    taught, usual, train, judged = [], [], quality.train, quality.judged
+    monkeypatch.setattr(quality, "train", lambda own, joined: (taught.extend(r.doc_id for r in own.collect()), train(own, joined))[1])
+    monkeypatch.setattr(quality, "judged", lambda scored, which, reach: (usual.extend(r.doc_id for r in scored.where(which).collect()), judged(scored, which, reach))[1])
+    assert quality.trusted_text_classifier(docs, labels).count() == 40
+    assert sorted(taught) == sorted(usual) == list(range(30))
+
+
 def test_every_trusted_text_teaches_however_many_there_are(spark):
     """Made-up words."""
     rng = random.Random(9)
