@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from barflow.llm import byte_pairs, packing, quality, search, sharding, simhash, suffixes, token_files, toxicity
+from barflow.llm import byte_pairs, kneser_ney, packing, quality, search, sharding, simhash, suffixes, token_files, toxicity
+from barflow.llm.texts import buffer, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, start long, bits string"  # two names that operators use themselves
@@ -250,6 +251,29 @@ def test_text_counts_match_plain_ones(texts):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)), i
 
 
+def test_letter_grams_run_on_across_words():
+    own = ["a bb ccc dddd in 2027\nI a", "", "x", "of it\tis é", None]
+    data, offsets = buffer(pa.array(own))
+    starts, ends, per_text = words(data, offsets)
+    grams, size = kneser_ney.word_grams(data, starts, ends)
+    across, _ = kneser_ney.joint_grams(kneser_ney.joints(data, starts, ends, per_text, True))
+    expected = Counter()
+    for text in filter(None, own):
+        line = b"    " + re.sub(rb"\d", b"0", re.sub(rb"\s", b" ", text.encode())) + b" "
+        expected.update(line[i:i + 5] for i in range(len(line) - 4))
+    assert Counter(int(g).to_bytes(5, "big") for g in [*grams, *across]) == expected and size.sum() == len(grams)
+
+
+def test_order_of_words_counts_for_perplexity(spark):
+    """Made-up words, which follow each other in a fixed order but for one text."""
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 8))) for _ in range(120)]
+    turned = [(i, " ".join(vocabulary[i:] + vocabulary[:i]), "en") for i in range(60)]
+    docs = spark.createDataFrame([*turned, (60, " ".join(rng.sample(vocabulary, 120)), "en")], "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in quality.perplexity_rules(docs).collect()}
+    assert got[60].perplexity > 1.2 * max(got[i].perplexity for i in range(60)) and not got[60].kept
+
+
 def test_repeated_words_read_unlike_trusted_text(spark):
     """Made-up words; the odd text repeats the start of a sentence."""
     rng = random.Random(7)
