@@ -69,6 +69,25 @@ def test_token_files_round_trip(spark, docs, texts, tmp_path):
         start += len(want)
 
 
+def test_token_files_code_every_document_once(spark, docs, texts, tmp_path, monkeypatch):
+    coded, encode = spark.sparkContext.accumulator(0), token_files.encode_ranks
+
+    def counting(values):
+        coded.add(1)
+        return encode(values)
+
+    monkeypatch.setattr(token_files, "encode_ranks", counting)
+    monkeypatch.setattr(token_files, "PART_IDS", 50)
+    path = f"file://{tmp_path}/files"
+    rows = docs.select("doc_id", "text").union(spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
+    token_files.write_token_files(rows, tokenizer("byte_bpe_50k.json"), path)
+    assert coded.value == len(texts) + 1
+    ranges = spark.read.parquet(f"{path}/documents").groupBy("task").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    ranges = sorted((r.task, r.low, r.high) for r in ranges.collect())
+    assert len(ranges) > 2 and all(a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
+    assert [r.start for r in token_files.read_token_files(spark, path).where("doc_id is null").collect()] == [0]
+
+
 def test_rank_code_round_trip():
     values = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1], np.uint32)
     assert token_files.decode_ranks(*token_files.encode_ranks(values), len(values)).tolist() == values.tolist()
