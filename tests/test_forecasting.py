@@ -119,6 +119,22 @@ def test_one_window_walks_trees_like_many(odd_dir):
         np.testing.assert_array_equal(trees.rollout(forest, seed, 40), trees.rollouts(forest, seed[None, :], 40)[0])
 
 
+def test_whole_forests_are_walked_without_checks():
+    """Walks through a forest without gaps need no checks on the way, and end in the leaves that a walk with checks reaches."""
+    rng = np.random.default_rng(4)
+    x = np.round(rng.random((80, 12)), 1)
+    x[3, 2] = np.inf
+    forest = trees.forest_from_nodes(trees.fit_forest(x[5:60], rng.random(55), range(6), 1, "a"))
+    seeds, ends = x[:20], np.arange(20)
+    fast, paths = trees.predict(forest, x), trees.rollouts(forest, seeds, 20, ends)
+    assert forest.levels is not None
+    forest.levels = None  # as for a forest with gaps
+    assert fast.tolist() == trees.predict(forest, x).tolist()
+    np.testing.assert_array_equal(paths, trees.rollouts(forest, seeds, 20, ends))
+    looped = trees.Forest(*(np.array(a) for a in ([0, 0], [0.5, 0.5], [1, 0], [1, 0], [np.nan, np.nan], [0])))
+    assert looped.levels is None and np.isnan(trees.predict(looped, x)).all()
+
+
 def test_short_series_gives_no_forecast(spark):
     series = clean_bars(_bars(spark, [1, 2]))
     assert forecasting.forecast_paths(_fixed_forest(spark), series).count() == 0
