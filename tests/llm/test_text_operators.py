@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from barflow.llm import byte_pairs, kneser_ney, packing, quality, search, sharding, simhash, suffixes, token_files, toxicity
-from barflow.llm.texts import buffer, words
+from barflow.llm.texts import buffer, distinct, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, start long, bits string"  # two names that operators use themselves
@@ -93,6 +93,24 @@ def test_rank_code_round_trip():
     assert token_files.decode_ranks(*token_files.encode_ranks(values), len(values)).tolist() == values.tolist()
 
 
+def test_word_shards_do_not_grow_with_shuffles(spark, docs):
+    usual, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", "5000")
+    try:
+        assert byte_pairs.word_shards(docs) == max(byte_pairs.SHARDS, 4 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_distinct_hashes():
+    rng = np.random.default_rng(3)
+    spread = rng.integers(0, 2**63, 40, dtype=np.uint64)
+    close = np.array([7, 3, 7, 5, 2**63 + 1, 2**63, 3], np.uint64)  # equal but for their lowest bits
+    for keys in (spread[:0], spread[rng.integers(0, 40, 500)], close):
+        for got, want in zip(distinct(keys), np.unique(keys, return_index=True, return_inverse=True)):
+            assert got.tolist() == want.tolist()
+
+
 @pytest.mark.parametrize("remembered", [3, byte_pairs.KNOWN])
 def test_byte_pairs_match_the_library(docs, texts, remembered):
     ranks = byte_pairs.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
